@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+The SQL reads the four input tables registered as views under their own
+names. Tests run it beside the Spark jobs and compare results row by row.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
