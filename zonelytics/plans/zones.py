@@ -46,16 +46,21 @@ def zone_sensor_pairs(zones: DataFrame, grid: DataFrame, sensor_stats: DataFrame
                       buffer_lat: float = BUFFER_LAT) -> DataFrame:
     """Fact rows keeping the matched ``sensor_id`` (NULL for a cell without a match).
 
-    Matches are found on the unexpanded cells by the tiled join and then
-    left-joined back on the unique cell id, so a cell never gains extra NULL rows.
+    Sensors are matched against the grid itself, which does not depend on the
+    activity, so the activity feed is scanned once, for the classes. Matches
+    are left-joined back on the unique cell id, so a cell never gains extra
+    NULL rows.
     """
     cells = zone_cells(zones, grid)
     sensors = sensor_stats.select("sensor_id", "sum_measurement", "sensor_type", "sensor_lat", "sensor_long")
-    pairs = match_points(cells.select("square_id", "rings"), sensors, "square_id", tile=tile,
-                         buffer_lon=buffer_lon, buffer_lat=buffer_lat)
-    return cells.join(
-        pairs.select("square_id", "sensor_id", "sum_measurement", "sensor_type"), "square_id", "left"
-    ).select(*FACT_COLUMNS, "sensor_id")
+    features = grid.select(F.col("cell_id"), F.col("coordinates").alias("rings"))
+    pairs = match_points(features, sensors, "cell_id", tile=tile, buffer_lon=buffer_lon, buffer_lat=buffer_lat)
+    joined = cells.join(
+        pairs.select("cell_id", "sensor_id", "sum_measurement", "sensor_type"),
+        cells["square_id"].cast("bigint") == pairs["cell_id"],
+        "left",
+    )
+    return joined.select(*FACT_COLUMNS, "sensor_id")
 
 
 def zone_sensor_fact(zones: DataFrame, grid: DataFrame, sensor_stats: DataFrame,
