@@ -6,12 +6,17 @@ Unicode normalisation function, so these keys run as Arrow-batched pandas UDFs
 over the (small) legend; everything downstream stays in the JVM.
 """
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship these helpers to the Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _substance(v: str) -> str:
     return "".join(unicodedata.normalize("NFKC", v).lower().split())
