@@ -388,3 +388,69 @@ def ingest_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     """Typed readings table by each sensor's time layout, with quarantine."""
     return ingest.ingest_readings(rd.readings(spark, data_dir), rd.legend(spark, data_dir),
                                   out_dir or work_folder(spark, "ingest"))
+
+
+# ---------------------------------------------------------------- streaming and merges
+
+def stream_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                tz: str = DEFAULT_TZ) -> DataFrame:
+    """Window sums kept current from the activity feed read as a file stream."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_window_sums(spark, data_dir, out_dir or work_folder(spark, "stream-windows"), tz,
+                                   name_glob=f"{rd.ACTIVITY}.parquet")
+
+
+def stream_cell_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily per-cell activity totals kept current from the activity stream."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_daily_activity(spark, data_dir, out_dir or work_folder(spark, "stream-daily"), tz,
+                                      name_glob=f"{rd.ACTIVITY}.parquet")
+
+
+def stream_classify_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          tz: str = DEFAULT_TZ) -> DataFrame:
+    """Work or residential labels kept current while activity streams in."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_zone_labels(spark, data_dir, out_dir or work_folder(spark, "stream-labels"), tz,
+                                   name_glob=f"{rd.ACTIVITY}.parquet")
+
+
+def stream_readings_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct reading row passed downstream exactly once."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_readings_dedup(spark, data_dir, out_dir or work_folder(spark, "stream-dedup"),
+                                      name_glob=f"{rd.READINGS}.parquet")
+
+
+def stream_sensor_december_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  month: int = DECEMBER) -> DataFrame:
+    """Per-sensor December totals over distinct rows of the readings stream."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_december_totals(spark, data_dir, rd.legend(spark, data_dir),
+                                       out_dir or work_folder(spark, "stream-december"), month,
+                                       name_glob=f"{rd.READINGS}.parquet")
+
+
+def upsert_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                tz: str = DEFAULT_TZ) -> DataFrame:
+    """Merge the activity table, as one delivery, into stored window sums."""
+    from zonelytics.streaming import merge
+
+    root = out_dir or work_folder(spark, "upsert-windows")
+    merge.merge_activity_windows(rd.activity(spark, data_dir), rd.ACTIVITY, root, tz)
+    return merge.stored_window_sums(spark, root)
+
+
+def upsert_sensor_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the readings table, as one delivery, into stored per-sensor monthly totals."""
+    from zonelytics.streaming import merge
+
+    root = out_dir or work_folder(spark, "upsert-months")
+    merge.merge_sensor_months(rd.readings(spark, data_dir), rd.READINGS, root)
+    return merge.stored_sensor_months(spark, root)
