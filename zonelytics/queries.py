@@ -454,3 +454,19 @@ def upsert_sensor_month_totals(spark: SparkSession, data_dir: str, out_dir: str
     root = out_dir or work_folder(spark, "upsert-months")
     merge.merge_sensor_months(rd.readings(spark, data_dir), rd.READINGS, root)
     return merge.stored_sensor_months(spark, root)
+
+
+# ---------------------------------------------------------------- models
+
+def activity_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cells clustered by their normalised 24-hour activity profile."""
+    from zonelytics.operators import models
+
+    return models.profile_clusters(rd.activity(spark, data_dir), k, tz)
+
+
+def activity_forecast_next_day(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per-cell activity forecast for each 8-hour window of the day after the data ends."""
+    from zonelytics.operators import models
+
+    return models.forecast_next_day(rd.activity(spark, data_dir), tz)
