@@ -53,6 +53,20 @@ CASES = [
     (q.zone_substance_concentration, Z.ZONE_SUBSTANCE_CONCENTRATION_SQL),
     (q.undefined_zones_with_reason, Z.UNDEFINED_WITH_REASON_SQL),
     (q.zone_map_layer, Z.ZONE_MAP_LAYER_SQL),
+    (q.nearest_sensor_per_cell, Z.NEAREST_SENSOR_SQL),
+    (q.report_with_thresholds, Z.REPORT_WITH_THRESHOLDS_SQL),
+    (q.zone_pollution_reports, Z.ZONE_POLLUTION_REPORTS_SQL),
+    (q.publish_reports, Z.PUBLISH_REPORTS_SQL),
+    (q.monthly_zone_concentration, Z.MONTHLY_ZONE_CONCENTRATION_SQL),
+    (q.ingest_cell_activity, A.INGEST_ACTIVITY_SQL),
+    (q.ingest_sensor_readings, P.INGEST_READINGS_SQL),
+    (q.stream_activity_window_sums, A.WINDOW_SUMS_SQL),
+    (q.stream_cell_daily_activity, A.DAILY_ACTIVITY_SQL),
+    (q.stream_classify_zones, A.CLASSIFY_ZONES_SQL),
+    (q.stream_readings_dedup, P.DISTINCT_READINGS_SQL),
+    (q.stream_sensor_december_totals, P.SENSOR_DECEMBER_TOTALS_DISTINCT_SQL),
+    (q.upsert_activity_window_sums, A.WINDOW_SUMS_SQL),
+    (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
 ]
 
 

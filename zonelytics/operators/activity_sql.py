@@ -202,3 +202,14 @@ QUALITY_PROFILE_SQL = " UNION ALL ".join(
     _QUALITY_CHANNEL_SQL.format(name=n, col=f"{n}_activity")
     for n in ("sms_in", "sms_out", "call_in", "call_out", "inet_traffic")
 )
+
+INGEST_ACTIVITY_SQL = """
+SELECT DISTINCT *, make_timestamp(time_interval * 1000) AS slot_start,
+       CAST(make_timestamp(time_interval * 1000) AS DATE) AS day
+FROM cell_activity
+WHERE square_id BETWEEN 1 AND 10000 AND time_interval % 600000 = 0
+  AND NOT coalesce(sms_in_activity < 0 OR isnan(sms_in_activity), false)
+  AND NOT coalesce(sms_out_activity < 0 OR isnan(sms_out_activity), false)
+  AND NOT coalesce(call_in_activity < 0 OR isnan(call_in_activity), false)
+  AND NOT coalesce(call_out_activity < 0 OR isnan(call_out_activity), false)
+  AND NOT coalesce(inet_traffic_activity < 0 OR isnan(inet_traffic_activity), false)"""

@@ -119,3 +119,22 @@ WITH r AS (
 ), u AS (SELECT sensor_id, tr AS reason FROM r WHERE tr IS NOT NULL
          UNION ALL SELECT sensor_id, vr FROM r WHERE vr IS NOT NULL)
 SELECT sensor_id, reason, count(*) AS rows FROM u GROUP BY ALL"""
+
+SENSOR_DECEMBER_TOTALS_DISTINCT_SQL = f"""
+WITH d AS (SELECT DISTINCT sensor_id, time_instant, measurement FROM sensor_readings),
+r AS (SELECT sensor_id, {HOURLY_TIME} AS t, {WHOLE_VALUE} AS v FROM d)
+SELECT sensor_id, sum(v)::BIGINT AS sum_measurement FROM r
+WHERE month(t) = 12 AND sensor_id IN (SELECT sensor_id FROM sensor_legend) GROUP BY sensor_id"""
+
+DISTINCT_READINGS_SQL = "SELECT DISTINCT sensor_id, time_instant, measurement FROM sensor_readings"
+
+SENSOR_MONTH_TOTALS_ONCE_SQL = f"""
+WITH r AS (SELECT sensor_id, {HOURLY_TIME} AS t, {WHOLE_VALUE} AS v FROM sensor_readings),
+once AS (SELECT sensor_id, t, max(v) AS v FROM r WHERE t IS NOT NULL GROUP BY sensor_id, t)
+SELECT sensor_id, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       sum(v)::BIGINT AS total, count(*) AS readings
+FROM once GROUP BY ALL"""
+
+INGEST_READINGS_SQL = "WITH " + PARSED_BY_FORMAT_CTE + """
+SELECT sensor_id, reading_time, value, CAST(year(reading_time) AS INTEGER) AS year,
+       CAST(month(reading_time) AS INTEGER) AS month FROM ok"""

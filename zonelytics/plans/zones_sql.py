@@ -4,8 +4,20 @@ The cell-sensor match is stated as a brute-force comparison of every cell with
 every sensor, an independent check of the tiled join.
 """
 
-from zonelytics.operators.activity_sql import CLASSIFY_ZONES_CTE
-from zonelytics.operators.pollution_sql import SENSOR_STATS_CTE
+from zonelytics.operators.activity_sql import CLASSIFY_ZONES_CTE, WINDOW_SUMS_CTE
+from zonelytics.operators.pollution_sql import HOURLY_TIME, SENSOR_STATS_CTE, WHOLE_VALUE
+
+# Monthly labels (as classify_zones_by_month) for the monthly concentration query.
+WINDOW_SUMS_CTE_FOR_MONTHS = WINDOW_SUMS_CTE + """,
+mt AS (
+  SELECT year(window_start) AS year, month(window_start) AS month, square_id,
+         sum(CASE WHEN is_working_time THEN total_activity ELSE 0 END) AS work, sum(total_activity) AS total
+  FROM windows GROUP BY ALL
+), th AS (SELECT year, month, avg(total) AS mean, max(total) AS mx FROM mt GROUP BY ALL),
+lab AS (
+  SELECT mt.year, mt.month, square_id, coalesce(work BETWEEN mean AND mx, false) AS is_work_square
+  FROM mt JOIN th USING (year, month)
+)"""
 
 # Buffered quadrilaterals of all grid cells with at least eight corner numbers.
 QUADS_CTE = """
@@ -148,3 +160,76 @@ SELECT a.square_id,
        CASE WHEN g.cell_id IS NULL THEN 'not_in_grid' ELSE 'no_geometry' END AS reason, rows, activity
 FROM a LEFT JOIN city_grid g ON CAST(a.square_id AS BIGINT) = g.cell_id
 WHERE g.cell_id IS NULL OR g.coordinates IS NULL OR len(flatten(flatten(g.coordinates))) - 2 < 8"""
+
+
+NEAREST_SENSOR_SQL = "WITH " + CLASSIFY_ZONES_CTE + """,
+c AS (
+  SELECT z.square_id,
+         (g.coordinates[1][1][1] + g.coordinates[1][2][1] + g.coordinates[1][3][1] + g.coordinates[1][4][1]) / 4 AS cx,
+         (g.coordinates[1][1][2] + g.coordinates[1][2][2] + g.coordinates[1][3][2] + g.coordinates[1][4][2]) / 4 AS cy
+  FROM zones z JOIN city_grid g ON CAST(z.square_id AS BIGINT) = g.cell_id
+  WHERE g.coordinates IS NOT NULL AND len(g.coordinates[1]) >= 4
+), s AS (SELECT DISTINCT sensor_id, sensor_long::DOUBLE AS px, sensor_lat::DOUBLE AS py FROM sensor_legend
+         WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL),
+d AS (
+  SELECT square_id, sensor_id, sqrt((px - cx) ^ 2 + (py - cy) ^ 2) AS distance,
+         row_number() OVER (PARTITION BY square_id ORDER BY sqrt((px - cx) ^ 2 + (py - cy) ^ 2), sensor_id) AS rn
+  FROM c, s WHERE cx IS NOT NULL AND cy IS NOT NULL
+)
+SELECT square_id, sensor_id, distance FROM d WHERE rn = 1"""
+
+# Ranked reports in publication order, each row with its 1-based position.
+REPORTS_CTE = FACT_CTE + """,
+ranked AS (
+  SELECT 'Top5pollutedWorkingSquares' AS report, 1 AS ord, * ,
+         row_number() OVER (ORDER BY total_concentration DESC, square_id) AS position FROM rollup WHERE is_work_square
+  UNION ALL
+  SELECT 'Top5pollutedNonWorkingSquares', 2, *,
+         row_number() OVER (ORDER BY total_concentration DESC, square_id) FROM rollup WHERE NOT is_work_square
+  UNION ALL
+  SELECT 'Top5cleanNonWorkingSquares', 3, *,
+         row_number() OVER (ORDER BY total_concentration ASC, square_id) FROM rollup WHERE NOT is_work_square
+  UNION ALL
+  SELECT 'Top5cleanWorkingSquares', 4, *,
+         row_number() OVER (ORDER BY total_concentration ASC, square_id) FROM rollup WHERE is_work_square
+),
+top5 AS (SELECT * FROM ranked WHERE position <= 5)"""
+
+REPORT_WITH_THRESHOLDS_SQL = "WITH " + REPORTS_CTE + """
+SELECT report, CAST(position AS INTEGER) AS position, square_id, total_concentration, sensors_count, sensors_type,
+       (SELECT avg(total_activity) FROM totals) AS avg_activity,
+       (SELECT max(total_activity) FROM totals) AS max_activity,
+       last_value(total_concentration) OVER (PARTITION BY report ORDER BY position
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS concentration_threshold
+FROM top5"""
+
+ZONE_POLLUTION_REPORTS_SQL = "WITH " + REPORTS_CTE + """
+SELECT report, CAST(position AS INTEGER) AS position, square_id, coordinates, total_concentration,
+       sensors_count, sensors_type FROM top5
+UNION ALL
+SELECT 'UndefinedSquares', NULL, square_id, coordinates, NULL, NULL, NULL FROM fact WHERE sum_measurement IS NULL"""
+
+PUBLISH_REPORTS_SQL = "WITH " + REPORTS_CTE + """
+SELECT t.name AS table_name,
+       coalesce((SELECT count(*) FROM top5 WHERE report = t.name),
+                0) + CASE WHEN t.name = 'UndefinedSquares'
+                          THEN (SELECT count(*) FROM fact WHERE sum_measurement IS NULL) ELSE 0 END AS rows_written
+FROM (VALUES ('Top5pollutedWorkingSquares'), ('Top5pollutedNonWorkingSquares'), ('Top5cleanNonWorkingSquares'),
+             ('Top5cleanWorkingSquares'), ('UndefinedSquares')) t(name)"""
+
+MONTHLY_ZONE_CONCENTRATION_SQL = "WITH " + WINDOW_SUMS_CTE_FOR_MONTHS + """,
+leg AS (SELECT DISTINCT * FROM sensor_legend),
+r AS (SELECT sensor_id, """ + HOURLY_TIME + """ AS t, """ + WHOLE_VALUE + """ AS v FROM sensor_readings),
+st AS (
+  SELECT sensor_id, year(t) AS year, month(t) AS month, sum(v) AS total FROM r
+  WHERE t IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM leg) GROUP BY ALL HAVING sum(v) IS NOT NULL
+),
+""" + QUADS_CTE + """,
+m AS (SELECT quads.cell_id, leg.sensor_id FROM quads, leg
+      WHERE leg.sensor_lat IS NOT NULL AND leg.sensor_long IS NOT NULL AND """ + INSIDE + """)
+SELECT CAST(lab.year AS INTEGER) AS year, CAST(lab.month AS INTEGER) AS month, lab.square_id,
+       any_value(lab.is_work_square) AS is_work_square, sum(st.total)::BIGINT AS total_concentration,
+       count(*) AS sensors_count
+FROM lab JOIN m ON CAST(lab.square_id AS BIGINT) = m.cell_id
+JOIN st ON st.sensor_id = m.sensor_id AND st.year = lab.year AND st.month = lab.month
+GROUP BY lab.year, lab.month, lab.square_id"""
