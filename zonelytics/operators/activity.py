@@ -329,11 +329,17 @@ def channel_mix(activity: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_countries(activity: DataFrame, tz: str = "UTC", rsd: float = 0.02) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct countries per cell and day."""
+def approx_distinct_countries(activity: DataFrame, tz: str = "UTC", lg_config_k: int = 12) -> DataFrame:
+    """Exact row count and a HyperLogLog sketch estimate of distinct countries per cell and day.
+
+    DataSketches HLL keeps a compact exact coupon list while a group has few
+    distinct values and switches to registers only when it grows, so memory
+    per group stays small and small counts stay precise; sketches merge
+    map-side like any partial aggregate.
+    """
     return with_day(activity, tz).groupBy("square_id", "day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("country_code", rsd).alias("countries_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("country_code", lg_config_k)).alias("countries_est"),
     )
 
 

@@ -138,3 +138,46 @@ FROM once GROUP BY ALL"""
 INGEST_READINGS_SQL = "WITH " + PARSED_BY_FORMAT_CTE + """
 SELECT sensor_id, reading_time, value, CAST(year(reading_time) AS INTEGER) AS year,
        CAST(month(reading_time) AS INTEGER) AS month FROM ok"""
+
+
+# The statements below use the label keys of zonelytics.functions.labels, which
+# plain SQL lacks; the tests register them as SQL functions substance_key,
+# unit_key and station_key before running these.
+
+SENSOR_TYPE_VARIANTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM sensor_legend WHERE sensor_type IS NOT NULL)
+SELECT substance_key(sensor_type) AS label_key, list_sort(list(DISTINCT sensor_type)) AS variants,
+       count(DISTINCT sensor_id) AS sensors
+FROM l GROUP BY 1 HAVING count(DISTINCT sensor_type) >= 2"""
+
+STATION_REGISTRY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM sensor_legend),
+s AS (SELECT station_key(sensor_street_name) AS station_name, sensor_lat, sensor_long, sensor_id,
+             substance_key(sensor_type) AS sub FROM l)
+SELECT station_name, sensor_lat, sensor_long, list_sort(list(DISTINCT sensor_id)) AS sensors,
+       coalesce(list_sort(list(DISTINCT sub) FILTER (WHERE sub IS NOT NULL)), []) AS substances
+FROM s WHERE station_name IS NOT NULL GROUP BY station_name, sensor_lat, sensor_long"""
+
+STATION_SUBSTANCE_PIVOT_SQL = "WITH " + SENSOR_STATS_CTE + """,
+k AS (SELECT *, substance_key(sensor_type) AS key FROM stats WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL)
+SELECT sensor_lat, sensor_long, count(*) AS sensors,
+       sum(sum_measurement) FILTER (WHERE key = 'nitrogendioxide')::BIGINT AS nitrogendioxide,
+       sum(sum_measurement) FILTER (WHERE key = 'totalnitrogen')::BIGINT AS totalnitrogen,
+       sum(sum_measurement) FILTER (WHERE key = 'ozone')::BIGINT AS ozone,
+       sum(sum_measurement) FILTER (WHERE key = 'carbonmonoxide')::BIGINT AS carbonmonoxide,
+       sum(sum_measurement) FILTER (WHERE key = 'benzene')::BIGINT AS benzene,
+       sum(sum_measurement) FILTER (WHERE key = 'pm10')::BIGINT AS pm10,
+       sum(sum_measurement) FILTER (WHERE key IS NULL OR key NOT IN
+           ('nitrogendioxide', 'totalnitrogen', 'ozone', 'carbonmonoxide', 'benzene', 'pm10'))::BIGINT AS other
+FROM k GROUP BY sensor_lat, sensor_long"""
+
+SUBSTANCE_DAILY_CITY_MEAN_SQL = "WITH " + PARSED_BY_FORMAT_CTE + """,
+daily AS (SELECT sensor_id, CAST(reading_time AS DATE) AS day, avg(value) AS mean FROM ok GROUP BY ALL),
+lab AS (SELECT DISTINCT sensor_id, substance_key(sensor_type) AS substance, unit_key(uom) AS unit FROM leg)
+SELECT substance, unit, day, count(*) AS sensors, avg(mean) AS mean_of_means
+FROM daily JOIN lab USING (sensor_id) GROUP BY ALL"""
+
+INGEST_LEGEND_SQL = """
+SELECT DISTINCT *, substance_key(sensor_type) AS substance, unit_key(uom) AS unit FROM sensor_legend
+WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL
+  AND sensor_lat BETWEEN -90 AND 90 AND sensor_long BETWEEN -180 AND 180"""

@@ -233,3 +233,34 @@ SELECT CAST(lab.year AS INTEGER) AS year, CAST(lab.month AS INTEGER) AS month, l
 FROM lab JOIN m ON CAST(lab.square_id AS BIGINT) = m.cell_id
 JOIN st ON st.sensor_id = m.sensor_id AND st.year = lab.year AND st.month = lab.month
 GROUP BY lab.year, lab.month, lab.square_id"""
+
+
+# Uses substance_key (see zonelytics.operators.pollution_sql).
+CELL_SUBSTANCE_CTE = FACT_CTE + """,
+conc AS (
+  SELECT square_id, any_value(is_work_square) AS is_work_square, substance_key(sensor_type) AS substance,
+         sum(sum_measurement) AS concentration
+  FROM fact WHERE sum_measurement IS NOT NULL AND substance_key(sensor_type) IS NOT NULL
+  GROUP BY square_id, substance_key(sensor_type)
+)"""
+
+CLASS_POLLUTION_SUMMARY_SQL = "WITH " + CELL_SUBSTANCE_CTE + """
+SELECT is_work_square, substance, count(*) AS cells, avg(concentration) AS mean_concentration,
+       max(concentration)::BIGINT AS max_concentration
+FROM conc GROUP BY ALL"""
+
+ACTIVITY_POLLUTION_CORRELATION_SQL = "WITH " + CELL_SUBSTANCE_CTE + """,
+p AS (
+  SELECT substance, concentration::DOUBLE AS y, total_activity, total_worktime_activity
+  FROM conc JOIN totals USING (square_id)
+  WHERE total_activity IS NOT NULL AND total_worktime_activity IS NOT NULL
+)
+SELECT substance, count(*) AS n,
+       CASE WHEN var_pop(total_activity) > 0 AND var_pop(y) > 0 THEN corr(total_activity, y) END AS pearson_total,
+       CASE WHEN var_pop(total_worktime_activity) > 0 AND var_pop(y) > 0 THEN corr(total_worktime_activity, y) END AS pearson_work
+FROM p GROUP BY substance HAVING count(*) >= 3"""
+
+REGRESSION_PAIRS_SQL = "WITH " + CELL_SUBSTANCE_CTE + """
+SELECT substance, concentration::DOUBLE AS y, total_worktime_activity AS x1, total_activity AS x2
+FROM conc JOIN totals USING (square_id)
+WHERE total_activity IS NOT NULL AND total_worktime_activity IS NOT NULL"""
