@@ -197,8 +197,10 @@ def weekday_weekend(activity: DataFrame, tz: str = "UTC") -> DataFrame:
 def country_totals(activity: DataFrame) -> DataFrame:
     """Rows and channel totals per caller country, with each country's share of rows.
 
-    The share divides by the sum over the per-country result, which is bounded
-    by the number of dialing codes, never by the feed's size.
+    The share divides by the sum over the per-country result. That result has
+    one row per dialing code (a few hundred at most), so summing it in one
+    partition is cheap and the feed is scanned only once; a scalar subquery
+    would be column-pruned into a second scan.
     """
     per = activity.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -37,16 +37,25 @@ def activity_reason():
 
 
 def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid distinct rows with slot_start and day, invalid rows with their reason)."""
+    """(valid distinct rows with slot_start and day, invalid rows with their reason).
+
+    Valid rows are range-partitioned on (day, cell, slot) before deduplication:
+    identical rows share those keys, so the one shuffle serves both the
+    deduplication and the day-partitioned write (each task holds a contiguous
+    run of days, so few files), and a hot cell's day still splits across tasks.
+    """
     cols = [f.name for f in ACTIVITY_SCHEMA.fields]
     flagged = activity.select(*cols).withColumn("reason", activity_reason())
+    day = F.to_date(F.timestamp_add("MILLISECOND", F.col("time_interval"),
+                                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
     valid = (
         flagged.where(F.col("reason").isNull())
         .select(*cols)
-        .distinct()
+        .withColumn("day", day)
+        .repartitionByRange("day", "square_id", "time_interval")
+        .dropDuplicates(cols + ["day"])
         .withColumn("slot_start", instant(F.col("time_interval")))
-        .withColumn("day", F.to_date(F.timestamp_add("MILLISECOND", F.col("time_interval"),
-                                                     F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))))
+        .select(*cols, "slot_start", "day")
     )
     return valid, flagged.where(F.col("reason").isNotNull())
 
@@ -113,7 +122,7 @@ def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> Dat
     valid = parsed.where(F.col("reason").isNull()).select(
         "sensor_id", "reading_time", "value",
         F.year("reading_time").alias("year"), F.month("reading_time").alias("month"),
-    )
+    ).repartition("year", "month")
     (
         valid.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -122,14 +122,23 @@ def zone_ranking(fact: DataFrame) -> DataFrame:
 
 
 def ranked_reports(fact: DataFrame, k: int = 5) -> DataFrame:
-    """The four top-k reports as one frame, tagged with table name and 1-based position."""
+    """The four top-k reports as one frame, tagged with table name and 1-based position.
+
+    Positions come from ``row_number`` per class with ``<= k``: Spark keeps each
+    partition's best k rows per class before the shuffle, so only a few rows
+    per partition move however many cells are measured.
+    """
+    rolled = zone_rollup(fact)
+    by_class = Window.partitionBy("is_work_square")
     parts = []
     for name, is_work, polluted in RANKED_REPORTS:
-        top = top_zones(fact, is_work, polluted, k)
         order = F.desc("total_concentration") if polluted else F.asc("total_concentration")
-        # The frame holds at most k rows, so the numbering window is tiny.
-        pos = F.row_number().over(Window.orderBy(order, F.asc("square_id"))).cast("int")
-        parts.append(top.select(F.lit(name).alias("report"), pos.alias("position"), *REPORT_COLUMNS))
+        ranked = rolled.where(F.col("is_work_square") == F.lit(is_work)).withColumn(
+            "position", F.row_number().over(by_class.orderBy(order, F.asc("square_id"))).cast("int")
+        )
+        parts.append(ranked.where(F.col("position") <= k).select(
+            F.lit(name).alias("report"), "position", *REPORT_COLUMNS
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
