@@ -74,6 +74,18 @@ def zone_totals(windows: DataFrame, keys=("square_id",)) -> DataFrame:
     )
 
 
+def activity_by_working_time(windows: DataFrame) -> DataFrame:
+    """Per cell and working flag: the summed window totals (NULL totals skipped)."""
+    return windows.groupBy("square_id", "is_working_time").agg(
+        F.sum("total_activity").alias("total_activity")
+    )
+
+
+def sorted_windows(windows: DataFrame) -> DataFrame:
+    """Window sums ordered by cell and window start, for presentation and export."""
+    return windows.orderBy("square_id", "window_start")
+
+
 def global_thresholds(totals: DataFrame) -> DataFrame:
     """One row: maximum, minimum and mean of per-cell total activity, NULLs skipped."""
     return totals.agg(
