@@ -45,8 +45,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
+        if current.isEmpty():
+            break
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct, so equal counts plus an empty difference mean equal sets.
+        same = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
         current = nxt
         if same:
             break
@@ -65,16 +68,18 @@ GRID_ROWS = 100
 def work_zone_districts(zones: DataFrame) -> DataFrame:
     """Connected groups of work cells sharing a grid edge, named by their smallest cell id."""
     n_cells = GRID_COLUMNS * GRID_ROWS
+    # The work cells are materialised once: nodes, candidate edges and the final
+    # join all read them, and recomputing would rescan the activity feed each time.
     work = zones.where(F.col("is_work_square") & F.col("square_id").between(1, n_cells)).select(
         F.col("square_id").cast("int").alias("id")
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     col = (F.col("id") - 1) % GRID_COLUMNS
     row = F.floor((F.col("id") - 1) / GRID_COLUMNS)
     east = F.when(col < GRID_COLUMNS - 1, F.col("id") + 1)
     north = F.when(row < GRID_ROWS - 1, F.col("id") + GRID_COLUMNS)
     candidates = work.select(F.col("id").alias("src"), F.explode(F.array_compact(F.array(east, north))).alias("dst"))
     edges = candidates.join(work.select(F.col("id").alias("dst")), "dst", "left_semi")
-    comp = connected_components(work, edges)
+    comp = connected_components(work, edges).checkpoint(eager=True)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("district_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("square_id"), F.col("component").cast("int").alias("district_id"), "district_size"
