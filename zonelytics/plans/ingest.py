@@ -39,10 +39,11 @@ def activity_reason():
 def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid distinct rows with slot_start and day, invalid rows with their reason).
 
-    Valid rows are range-partitioned on (day, cell, slot) before deduplication:
-    identical rows share those keys, so the one shuffle serves both the
-    deduplication and the day-partitioned write (each task holds a contiguous
-    run of days, so few files), and a hot cell's day still splits across tasks.
+    Deduplication runs first as a hash aggregate, which collapses copies
+    map-side, so even one row re-sent millions of times never piles up in one
+    task. The distinct rows are then range-partitioned on (day, cell, slot) for
+    the day-partitioned write: each task holds a contiguous run of days (few
+    files), and a busy cell's day still splits across tasks by slot.
     """
     cols = [f.name for f in ACTIVITY_SCHEMA.fields]
     flagged = activity.select(*cols).withColumn("reason", activity_reason())
@@ -51,9 +52,9 @@ def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = (
         flagged.where(F.col("reason").isNull())
         .select(*cols)
+        .dropDuplicates(cols)
         .withColumn("day", day)
         .repartitionByRange("day", "square_id", "time_interval")
-        .dropDuplicates(cols + ["day"])
         .withColumn("slot_start", instant(F.col("time_interval")))
         .select(*cols, "slot_start", "day")
     )
