@@ -252,8 +252,19 @@ def nearest_sensor_per_cell(spark: SparkSession, data_dir: str, tz: str = DEFAUL
 
 # ---------------------------------------------------------------- zone reports
 
-def _fact_inputs(spark: SparkSession, data_dir: str, tz: str, month: int):
-    zones_ = act.classify_zones(rd.activity(spark, data_dir), tz)
+def _cell_totals(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
+    """Per-cell activity totals, materialised once in the shared checkpoint folder.
+
+    The totals are one small row per cell but cost a full scan of the feed;
+    snapshotting them lets classes, thresholds and correlations share one scan
+    and keeps a retried stage from rescanning the feed.
+    """
+    return act.zone_totals(act.window_sums(rd.activity(spark, data_dir), tz)).checkpoint(eager=True)
+
+
+def _fact_inputs(spark: SparkSession, data_dir: str, tz: str, month: int, totals: DataFrame | None = None):
+    totals = totals if totals is not None else _cell_totals(spark, data_dir, tz)
+    zones_ = act.classify(totals)
     stats = pol.sensor_pollution_stats(rd.legend(spark, data_dir), rd.readings(spark, data_dir), month)
     return zones_, rd.grid(spark, data_dir), stats
 
@@ -294,9 +305,9 @@ def zone_concentration_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_substance_concentration(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
-                                 month: int = DECEMBER) -> DataFrame:
+                                 month: int = DECEMBER, totals: DataFrame | None = None) -> DataFrame:
     """Concentration and sensor count per measured cell, raw substance and unit."""
-    zones_, grid, stats = _fact_inputs(spark, data_dir, tz, month)
+    zones_, grid, stats = _fact_inputs(spark, data_dir, tz, month, totals)
     pairs = zones.zone_sensor_pairs(zones_, grid, stats)
     return zones.zone_substance_concentration(pairs, pol.legend_rows(rd.legend(spark, data_dir)))
 
@@ -321,20 +332,23 @@ def class_pollution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_pollution_correlation(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Correlation of activity with concentration across measured cells, per substance."""
-    totals = act.zone_totals(act.window_sums(rd.activity(spark, data_dir), tz))
-    return analysis.activity_pollution_correlation(totals, zone_substance_concentration(spark, data_dir, tz))
+    totals = _cell_totals(spark, data_dir, tz)
+    conc = zone_substance_concentration(spark, data_dir, tz, totals=totals)
+    return analysis.activity_pollution_correlation(totals, conc)
 
 
 def pollution_activity_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Least-squares fit of concentration on working-time and total activity, per substance."""
-    totals = act.zone_totals(act.window_sums(rd.activity(spark, data_dir), tz))
-    return analysis.pollution_activity_regression(totals, zone_substance_concentration(spark, data_dir, tz))
+    totals = _cell_totals(spark, data_dir, tz)
+    conc = zone_substance_concentration(spark, data_dir, tz, totals=totals)
+    return analysis.pollution_activity_regression(totals, conc)
 
 
 def report_with_thresholds(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, k: int = 5) -> DataFrame:
     """The four top-k reports with the thresholds that decided them."""
-    totals = act.zone_totals(act.window_sums(rd.activity(spark, data_dir), tz))
-    return analysis.report_with_thresholds(zone_sensor_fact(spark, data_dir, tz), totals, k)
+    totals = _cell_totals(spark, data_dir, tz)
+    fact = zones.zone_sensor_fact(*_fact_inputs(spark, data_dir, tz, DECEMBER, totals))
+    return analysis.report_with_thresholds(fact, totals, k)
 
 
 def monthly_zone_concentration(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
