@@ -484,3 +484,10 @@ def activity_forecast_next_day(spark: SparkSession, data_dir: str, tz: str = DEF
     from zonelytics.operators import models
 
     return models.forecast_next_day(rd.activity(spark, data_dir), tz)
+
+
+def activity_holiday_effect(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Holiday activity per cell against ordinary days of the same weekday and against Sundays."""
+    from zonelytics.operators import models
+
+    return models.holiday_effect(rd.activity(spark, data_dir), tz)
