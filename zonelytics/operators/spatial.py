@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from zonelytics.functions.geometry import (
     BUFFER_LAT,
     BUFFER_LON,
-    flat_numbers,
     grid_coordinates,
     has_quad,
     point_in_quad,

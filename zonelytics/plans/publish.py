@@ -15,7 +15,6 @@ from zonelytics.plans.zones import (
     RANKED_REPORTS,
     REPORT_ORDER,
     UNDEFINED,
-    ranked_reports,
     top_zones,
     undefined_zones,
 )
