@@ -37,14 +37,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst``. Returns
-    ``id`` and ``component``.
+    ``id`` and ``component``. Rounds repeat until the edge set stops changing,
+    which the large-star / small-star alternation is proven to reach.
     """
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         if current.isEmpty():
             break
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
