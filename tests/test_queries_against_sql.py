@@ -67,6 +67,7 @@ CASES = [
     (q.stream_sensor_december_totals, P.SENSOR_DECEMBER_TOTALS_DISTINCT_SQL),
     (q.upsert_activity_window_sums, A.WINDOW_SUMS_SQL),
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
+    (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),
 ]
 
 

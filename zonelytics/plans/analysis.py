@@ -181,3 +181,14 @@ def nearest_sensor_per_cell(zones: DataFrame, grid: DataFrame, legend: DataFrame
                        zones["square_id"].cast("bigint") == F.col("cell_id"))
     centres = cell_centres(cells.select("square_id", "rings"), "square_id")
     return nearest_points(centres, legend_rows(legend), "square_id", tile=tile)
+
+
+def class_coverage(map_layer: DataFrame) -> DataFrame:
+    """Per zone class (NULL for cells without activity): how many cells are measured and assessed."""
+    return map_layer.groupBy("is_work_square").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if("has_geometry").alias("with_geometry"),
+        F.count_if(F.col("sensors") > 0).alias("measured"),
+        F.count_if("assessed").alias("assessed"),
+        (F.count_if("assessed") / F.count(F.lit(1))).alias("assessed_share"),
+    )

@@ -264,3 +264,14 @@ REGRESSION_PAIRS_SQL = "WITH " + CELL_SUBSTANCE_CTE + """
 SELECT substance, concentration::DOUBLE AS y, total_worktime_activity AS x1, total_activity AS x2
 FROM conc JOIN totals USING (square_id)
 WHERE total_activity IS NOT NULL AND total_worktime_activity IS NOT NULL"""
+
+ZONE_CLASS_COVERAGE_SQL = "WITH " + CLASSIFY_ZONES_CTE + "," + SENSOR_STATS_CTE + "," + QUADS_CTE + "," + MEASURED_CELLS_CTE + """,
+layer AS (
+  SELECT z.is_work_square, g.coordinates IS NOT NULL AS has_geometry, coalesce(m.sensors, 0) AS sensors,
+         z.is_work_square IS NOT NULL AND coalesce(m.sensors, 0) > 0 AS assessed
+  FROM city_grid g LEFT JOIN zones z ON g.cell_id = z.square_id LEFT JOIN measured m ON g.cell_id = m.cell_id
+)
+SELECT is_work_square, count(*) AS cells, count(*) FILTER (WHERE has_geometry) AS with_geometry,
+       count(*) FILTER (WHERE sensors > 0) AS measured, count(*) FILTER (WHERE assessed) AS assessed,
+       count(*) FILTER (WHERE assessed) / count(*) AS assessed_share
+FROM layer GROUP BY is_work_square"""

@@ -491,3 +491,8 @@ def activity_holiday_effect(spark: SparkSession, data_dir: str, tz: str = DEFAUL
     from zonelytics.operators import models
 
     return models.holiday_effect(rd.activity(spark, data_dir), tz)
+
+
+def zone_class_coverage(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month: int = DECEMBER) -> DataFrame:
+    """Cells, measured cells and assessed share per zone class, a coverage summary of the sensor network."""
+    return analysis.class_coverage(zone_map_layer(spark, data_dir, tz, month))
