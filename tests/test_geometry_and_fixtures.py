@@ -20,7 +20,8 @@ RING = [[9.0114910478323, 45.35880131440966], [9.014491488013135, 45.35880097314
         [9.0114910478323, 45.35880131440966]]
 LEGEND_COLS = ("sensor_id bigint, sensor_street_name string, sensor_lat float, sensor_long float, "
                "sensor_type string, uom string, time_instant_format string")
-STREET = "Milano - P.zza  Zavattari"
+# A made-up station label, with the double space the legend is known to carry.
+STREET = "Castrena - P.zza  Prova"
 
 
 def rings(flat, close=True):

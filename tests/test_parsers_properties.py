@@ -1,4 +1,4 @@
-"""The strict text parsers agree with plain-Python reference parsers on generated inputs."""
+"""The strict text parsers agree with plain-Python parsers on generated inputs."""
 
 import datetime as dt
 import re
@@ -60,7 +60,7 @@ def ref_decimal(v):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(TIMES, min_size=1, max_size=40))
-def test_time_parsers_match_reference(spark, texts):
+def test_time_parsers_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(parse_hourly_time(F.col("t")).alias("h"), parse_daily_time(F.col("t")).alias("d")).collect()
     for t, r in zip(texts, got):
@@ -70,7 +70,7 @@ def test_time_parsers_match_reference(spark, texts):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(VALUES, min_size=1, max_size=40))
-def test_value_parsers_match_reference(spark, values):
+def test_value_parsers_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(parse_whole_number(F.col("v")).alias("w"), parse_decimal_number(F.col("v")).alias("d")).collect()
     for v, r in zip(values, got):

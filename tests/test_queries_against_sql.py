@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the SQL's rows, on regular and odd tables."""
+"""Each query with an SQL statement of its result returns exactly the SQL's rows, on regular and odd tables."""
 
 import pytest
 

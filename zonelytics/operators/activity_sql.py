@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, UTC) for the activity operators.
+"""SQL statements (DuckDB dialect, UTC) of what the activity operators return.
 
 Each constant states in plain SQL what the matching operator returns, over
 the table ``cell_activity``; tests run both and compare the rows.

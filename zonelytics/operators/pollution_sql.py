@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor operators.
+"""SQL statements (DuckDB dialect) of what the sensor operators return.
 
 Each constant states in plain SQL what the matching operator returns, over
 the tables ``sensor_readings`` and ``sensor_legend``.

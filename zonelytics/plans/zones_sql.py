@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, UTC) for the spatial match, fact table and zone reports.
+"""SQL statements (DuckDB dialect, UTC) of what the spatial match, fact table and zone reports return.
 
 The cell-sensor match is stated as a brute-force comparison of every cell with
 every sensor, an independent check of the tiled join.

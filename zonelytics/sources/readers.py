@@ -76,7 +76,7 @@ def read_grid_geojson(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is one JSON document; Spark parses the files in parallel and
     ``inline`` turns the feature array into rows, so no file passes through
-    the driver.
+    the Spark driver.
     """
     doc = spark.read.schema(GEOJSON_SCHEMA).option("multiLine", "true").json(path)
     features = doc.select(F.inline("features"))
