@@ -71,14 +71,31 @@ def zone_sensor_fact(zones: DataFrame, grid: DataFrame, sensor_stats: DataFrame,
 
 
 def zone_rollup(fact: DataFrame) -> DataFrame:
-    """Per measured cell: class, corners, total concentration, typed sensor count and types."""
+    """Per measured cell: class, corners, total concentration, typed sensor count and types.
+
+    Sensors are first counted per cell and type, so the list gathered per cell
+    holds each distinct type once with its count, however many sensors share
+    it; the comma-joined output repeats each type by its count.
+    """
     measured = fact.where(F.col("sum_measurement").isNotNull())
-    return measured.groupBy("square_id").agg(
+    per_type = measured.groupBy("square_id", "sensor_type").agg(
         F.any_value("is_work_square").alias("is_work_square"),
         F.any_value("coordinates").alias("coordinates"),
-        F.sum("sum_measurement").cast("bigint").alias("total_concentration"),
-        F.count("sensor_type").alias("sensors_count"),
-        F.concat_ws(",", F.array_sort(F.collect_list("sensor_type"))).alias("sensors_type"),
+        F.sum("sum_measurement").alias("total"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    typed = F.col("sensor_type").isNotNull()
+    rolled = per_type.groupBy("square_id").agg(
+        F.any_value("is_work_square").alias("is_work_square"),
+        F.any_value("coordinates").alias("coordinates"),
+        F.sum("total").cast("bigint").alias("total_concentration"),
+        F.coalesce(F.sum(F.when(typed, F.col("n"))), F.lit(0)).cast("bigint").alias("sensors_count"),
+        F.array_sort(F.collect_list(F.when(typed, F.struct("sensor_type", "n")))).alias("types"),
+    )
+    repeated = F.flatten(F.transform("types", lambda t: F.array_repeat(t["sensor_type"], t["n"].cast("int"))))
+    return rolled.select(
+        "square_id", "is_work_square", "coordinates", "total_concentration", "sensors_count",
+        F.concat_ws(",", repeated).alias("sensors_type"),
     )
 
 
