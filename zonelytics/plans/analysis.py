@@ -150,7 +150,9 @@ def report_with_thresholds(fact: DataFrame, totals: DataFrame, k: int = 5) -> Da
 def monthly_zone_concentration(activity: DataFrame, grid: DataFrame, legend: DataFrame, readings: DataFrame,
                                tz: str = "UTC", tile: float = DEFAULT_TILE) -> DataFrame:
     """Class and matched sensors' reading total per cell for every calendar month."""
-    labels = act.classify_zones_by_month(activity, tz)
+    # Monthly labels are one small row per cell and month and feed two branches:
+    # snapshot them so the feed is scanned once.
+    labels = act.classify_zones_by_month(activity, tz).checkpoint(eager=True)
     sensors = legend_rows(legend)
     totals = (
         with_strict_parse(readings)
