@@ -68,6 +68,7 @@ CASES = [
     (q.upsert_activity_window_sums, A.WINDOW_SUMS_SQL),
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
     (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),
+    (q.zone_class_transitions, A.ZONE_CLASS_TRANSITIONS_SQL),
 ]
 
 

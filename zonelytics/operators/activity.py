@@ -397,3 +397,19 @@ def sessions(activity: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("slots"),
         F.sum("activity").alias("activity"),
     ).drop("session")
+
+
+def class_transitions(monthly: DataFrame) -> DataFrame:
+    """Per month: classified cells, work cells, and cells that flipped to work or to residential.
+
+    Reads the output of ``classify_zones_by_month``; a flip compares a cell with
+    its latest earlier month with a label.
+    """
+    prev = F.lag("is_work_square").over(Window.partitionBy("square_id").orderBy("year", "month"))
+    flagged = monthly.withColumn("prev", prev)
+    return flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if("is_work_square").alias("work_cells"),
+        F.count_if(F.col("is_work_square") & ~F.col("prev")).alias("became_work"),
+        F.count_if(~F.col("is_work_square") & F.col("prev")).alias("became_residential"),
+    )

@@ -213,3 +213,10 @@ WHERE square_id BETWEEN 1 AND 10000 AND time_interval % 600000 = 0
   AND NOT coalesce(call_in_activity < 0 OR isnan(call_in_activity), false)
   AND NOT coalesce(call_out_activity < 0 OR isnan(call_out_activity), false)
   AND NOT coalesce(inet_traffic_activity < 0 OR isnan(inet_traffic_activity), false)"""
+
+ZONE_CLASS_TRANSITIONS_SQL = "WITH m AS (" + CLASSIFY_ZONES_BY_MONTH_SQL + """),
+p AS (SELECT *, lag(is_work_square) OVER (PARTITION BY square_id ORDER BY year, month) AS prev FROM m)
+SELECT year, month, count(*) AS cells, count(*) FILTER (WHERE is_work_square) AS work_cells,
+       count(*) FILTER (WHERE is_work_square AND NOT prev) AS became_work,
+       count(*) FILTER (WHERE NOT is_work_square AND prev) AS became_residential
+FROM p GROUP BY year, month"""

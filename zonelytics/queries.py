@@ -496,3 +496,8 @@ def activity_holiday_effect(spark: SparkSession, data_dir: str, tz: str = DEFAUL
 def zone_class_coverage(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month: int = DECEMBER) -> DataFrame:
     """Cells, measured cells and assessed share per zone class, a coverage summary of the sensor network."""
     return analysis.class_coverage(zone_map_layer(spark, data_dir, tz, month))
+
+
+def zone_class_transitions(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per month, how many cells are work zones and how many flipped class since their previous month."""
+    return act.class_transitions(act.classify_zones_by_month(rd.activity(spark, data_dir), tz))
