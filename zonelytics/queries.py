@@ -501,3 +501,10 @@ def zone_class_coverage(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ
 def zone_class_transitions(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per month, how many cells are work zones and how many flipped class since their previous month."""
     return act.class_transitions(act.classify_zones_by_month(rd.activity(spark, data_dir), tz))
+
+
+def activity_forecast_backtest(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The next-day forecast checked on held-out data: the last day predicted from the days before it."""
+    from zonelytics.operators import models
+
+    return models.forecast_backtest(rd.activity(spark, data_dir), tz)
