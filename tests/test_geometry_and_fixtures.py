@@ -154,3 +154,34 @@ def test_nearest_sensor_is_exact_and_ties_go_to_smaller_id(spark):
     for i, cx, cy in centres:
         best = min(((((x - cx) ** 2 + (y - cy) ** 2) ** 0.5, sid) for sid, x, y in pts))
         assert got[i][0] == best[1] and got[i][1] == pytest.approx(best[0])
+
+
+def test_geojson_awkward_features(spark):
+    sq = [[0.0, 1.0], [1.0, 1.0], [1.0, 0.0], [0.0, 0.0]]
+    hole = [[0.2, 0.8], [0.8, 0.8], [0.8, 0.2], [0.2, 0.2], [0.2, 0.8]]
+    feats = [
+        {"id": 0, "geometry": {"type": "Polygon", "coordinates": [sq + [sq[0]]]}, "properties": {"cellId": 1}},
+        {"id": 1, "geometry": None, "properties": {"cellId": 2}},
+        {"id": 2, "geometry": {"type": "Polygon", "coordinates": [sq + [sq[0]], hole]}, "properties": {"cellId": 3}},
+        {"id": 3, "geometry": {"type": "Polygon", "coordinates": [sq]}, "properties": {"cellId": 4}},
+        {"id": 4, "geometry": {"type": "Polygon", "coordinates": [list(reversed(sq)) + [sq[-1]]]},
+         "properties": {"cellId": 5}},
+    ]
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "grid.json"), "w") as f:
+        json.dump({"type": "FeatureCollection", "features": feats}, f)
+    grid = read_grid_geojson(spark, folder)
+    flat = {r.square_id: r.coordinates for r in spatial.parse_grid(grid).collect()}
+    assert set(flat) == {1, 3, 4, 5}
+    assert len(flat[1]) == 8 and len(flat[3]) == 18 and len(flat[4]) == 6
+    checks = {r.cell_id: r for r in spatial.geometry_check(grid).collect()}
+    assert checks[1].valid and checks[1].closed and checks[1].clockwise and checks[1].area == pytest.approx(1.0)
+    assert (checks[2].n_rings, checks[2].outer_vertices, checks[2].closed, checks[2].valid) == (0, 0, False, False)
+    assert checks[3].n_rings == 2 and not checks[3].valid
+    assert not checks[4].closed and not checks[4].valid
+    assert checks[5].clockwise is False and not checks[5].valid
+    # A sensor in the middle matches the cells whose corner lists hold at least eight numbers.
+    sensors = spark.createDataFrame([(9, "S", "x", 0.5, 0.5)],
+                                    "sensor_id bigint, sensor_street_name string, sensor_type string, sensor_lat double, sensor_long double")
+    matched = {r.square_id for r in spatial.sensor_cell_matches(grid, sensors).collect()}
+    assert matched == {1, 3, 5}
