@@ -185,3 +185,19 @@ def test_geojson_awkward_features(spark):
                                     "sensor_id bigint, sensor_street_name string, sensor_type string, sensor_lat double, sensor_long double")
     matched = {r.square_id for r in spatial.sensor_cell_matches(grid, sensors).collect()}
     assert matched == {1, 3, 5}
+
+
+def test_cell_with_far_vertex_stays_cheap_and_exact(spark):
+    # One cell has a corrupt vertex 150 degrees away; it must neither explode nor lose its matches.
+    normal = rings([9.0, 45.002, 9.003, 45.002, 9.003, 45.0, 9.0, 45.0])
+    corrupt = rings([9.0, 45.002, 159.0, 45.002, 9.003, 45.0, 9.0, 45.0])
+    cdf = spark.createDataFrame([(1, normal), (2, corrupt)], "square_id bigint, rings array<array<array<double>>>")
+    tiles = spatial.tiled_cells(cdf, "square_id").groupBy("square_id").count().collect()
+    assert all(r["count"] <= 4 for r in tiles)
+    pdf = spark.createDataFrame([(1, 9.001, 45.001), (2, 80.0, 45.0015)],
+                                "sensor_id bigint, sensor_long double, sensor_lat double")
+    got = {(r.square_id, r.sensor_id) for r in spatial.match_points(cdf, pdf, "square_id").collect()}
+    quads = cdf.select("square_id", *quad_columns(F.col("rings")))
+    brute = {(r.square_id, r.sensor_id) for r in
+             quads.crossJoin(pdf).where(point_in_quad(F.col("sensor_long"), F.col("sensor_lat"))).collect()}
+    assert got == brute and (2, 2) in got and (1, 1) in got

@@ -23,6 +23,8 @@ from zonelytics.functions.geometry import (
 
 # Tile edge in degrees, a little above one buffered cell so a cell touches at most 2 x 2 tiles.
 DEFAULT_TILE = 0.005
+# Coarsest tile level: edge DEFAULT_TILE * 2**40 exceeds any longitude or latitude span.
+MAX_LEVEL = 40
 
 
 def parse_grid(grid: DataFrame) -> DataFrame:
@@ -32,35 +34,51 @@ def parse_grid(grid: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(lo, hi, tile: float):
-    return F.sequence(F.floor(lo / F.lit(tile)), F.floor(hi / F.lit(tile)))
+def _tiles(lo, hi, edge):
+    return F.sequence(F.floor(lo / edge), F.floor(hi / edge))
 
 
 def tiled_cells(cells: DataFrame, key: str, rings: str = "rings", tile: float = DEFAULT_TILE,
                 buffer_lon: float = BUFFER_LON, buffer_lat: float = BUFFER_LAT) -> DataFrame:
-    """Buffered quadrilaterals of usable cells, one row per touched tile ``(tx, ty)``."""
+    """Buffered quadrilaterals of usable cells, one row per touched tile ``(level, tx, ty)``.
+
+    Each cell gets the finest tile level whose edge (``tile * 2**level``) covers
+    its extent, so every cell touches at most 2 x 2 tiles of its level: a cell
+    with a corrupt far-away vertex costs a few rows, never millions.
+    """
     quads = cells.where(has_quad(F.col(rings))).select(
         F.col(key), *quad_columns(F.col(rings), buffer_lon, buffer_lat)
     )
     xs = [F.col(f"q{i}x") for i in range(4)]
     ys = [F.col(f"q{i}y") for i in range(4)]
+    extent = F.greatest(F.greatest(*xs) - F.least(*xs), F.greatest(*ys) - F.least(*ys))
+    level = F.least(
+        F.greatest(F.coalesce(F.ceil(F.log2(extent / F.lit(tile))), F.lit(0)), F.lit(0)), F.lit(MAX_LEVEL)
+    ).cast("int")
+    with_level = quads.withColumn("level", level).withColumn("edge", F.lit(tile) * F.pow(F.lit(2.0), F.col("level")))
     return (
-        quads.withColumn("tx", F.explode(_tiles(F.least(*xs), F.greatest(*xs), tile)))
-        .withColumn("ty", F.explode(_tiles(F.least(*ys), F.greatest(*ys), tile)))
+        with_level.withColumn("tx", F.explode(_tiles(F.least(*xs), F.greatest(*xs), F.col("edge"))))
+        .withColumn("ty", F.explode(_tiles(F.least(*ys), F.greatest(*ys), F.col("edge"))))
+        .drop("edge")
     )
 
 
-def located(sensors: DataFrame, tile: float = DEFAULT_TILE) -> DataFrame:
-    """Sensors with a position, with (px, py) as doubles and their tile."""
+def located(sensors: DataFrame, tile: float = DEFAULT_TILE, levels: DataFrame | None = None) -> DataFrame:
+    """Sensors with a position, with (px, py) as doubles and their tile at each level.
+
+    ``levels`` (column ``level``) limits the levels to those some cell uses;
+    a sensor has exactly one tile per level.
+    """
     px = F.col("sensor_long").cast("double")
     py = F.col("sensor_lat").cast("double")
-    return (
-        sensors.where(F.col("sensor_long").isNotNull() & F.col("sensor_lat").isNotNull())
-        .withColumns({"px": px, "py": py})
-        .withColumns(
-            {"tx": F.floor(F.col("px") / F.lit(tile)), "ty": F.floor(F.col("py") / F.lit(tile))}
-        )
+    points = sensors.where(F.col("sensor_long").isNotNull() & F.col("sensor_lat").isNotNull()).withColumns(
+        {"px": px, "py": py}
     )
+    points = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
+    if levels is not None:
+        points = points.join(levels, "level", "left_semi")
+    edge = F.lit(tile) * F.pow(F.lit(2.0), F.col("level"))
+    return points.withColumns({"tx": F.floor(F.col("px") / edge), "ty": F.floor(F.col("py") / edge)})
 
 
 def match_points(cells: DataFrame, sensors: DataFrame, key: str, rings: str = "rings",
@@ -69,12 +87,14 @@ def match_points(cells: DataFrame, sensors: DataFrame, key: str, rings: str = "r
     """Every (cell, sensor) pair whose point lies in the buffered cell, edges included.
 
     Returns ``key`` plus all sensor columns. Cells with NULL or short geometry
-    and sensors without a position match nothing.
+    and sensors without a position match nothing. Each cell sits at one tile
+    level and each sensor has one tile per level, so no pair is found twice.
     """
     cell_tiles = tiled_cells(cells, key, rings, tile, buffer_lon, buffer_lat)
-    points = located(sensors, tile)
+    levels = cell_tiles.select("level").distinct()
+    points = located(sensors, tile, levels)
     sensor_cols = [c for c in sensors.columns]
-    joined = cell_tiles.join(points, ["tx", "ty"])
+    joined = cell_tiles.join(points, ["level", "tx", "ty"])
     return joined.where(point_in_quad(F.col("px"), F.col("py"))).select(key, *sensor_cols)
 
 
