@@ -171,8 +171,14 @@ def nearest_points(centres: DataFrame, sensors: DataFrame, key: str, tile: float
     best candidate no farther than the edge is exact. Centres left unresolved
     move to the next, coarser level; only they pay for the wider search.
     """
-    points = sensors.where(F.col("sensor_long").isNotNull() & F.col("sensor_lat").isNotNull()).select(
-        "sensor_id", F.col("sensor_long").cast("double").alias("px"), F.col("sensor_lat").cast("double").alias("py")
+    # Sensors sharing a position (one station, several substances) tie on every
+    # distance and the smallest id wins, so one candidate per position suffices.
+    points = (
+        sensors.where(F.col("sensor_long").isNotNull() & F.col("sensor_lat").isNotNull())
+        .select(F.col("sensor_long").cast("double").alias("px"), F.col("sensor_lat").cast("double").alias("py"),
+                "sensor_id")
+        .groupBy("px", "py")
+        .agg(F.min("sensor_id").alias("sensor_id"))
     )
     pending = centres.select(key, "cx", "cy")
     if points.isEmpty():
