@@ -201,3 +201,31 @@ def test_cell_with_far_vertex_stays_cheap_and_exact(spark):
     brute = {(r.square_id, r.sensor_id) for r in
              quads.crossJoin(pdf).where(point_in_quad(F.col("sensor_long"), F.col("sensor_lat"))).collect()}
     assert got == brute and (2, 2) in got and (1, 1) in got
+
+
+def _random_rect_cells(spark, seed, n=200):
+    rnd = random.Random(seed)
+    cells = []
+    for i in range(n):
+        x0, y0 = rnd.uniform(-0.05, 0.05), rnd.uniform(-0.05, 0.05)
+        w, h = rnd.uniform(0.001, 0.004), rnd.uniform(0.001, 0.003)
+        cells.append((i, rings([x0, y0 + h, x0 + w, y0 + h, x0 + w, y0, x0, y0])))
+    pts = [(j, rnd.uniform(-0.055, 0.055), rnd.uniform(-0.055, 0.055)) for j in range(500)]
+    return (spark.createDataFrame(cells, "square_id bigint, rings array<array<array<double>>>"),
+            spark.createDataFrame(pts, "sensor_id bigint, sensor_long double, sensor_lat double"))
+
+
+def test_matches_do_not_depend_on_tile_size(spark):
+    cdf, pdf = _random_rect_cells(spark, 21)
+    runs = [{(r.square_id, r.sensor_id) for r in spatial.match_points(cdf, pdf, "square_id", tile=t).collect()}
+            for t in (0.0007, 0.005, 0.3)]
+    assert runs[0] == runs[1] == runs[2] and len(runs[0]) > 20
+
+
+def test_larger_buffer_loses_no_match_on_rectangular_cells(spark):
+    cdf, pdf = _random_rect_cells(spark, 33)
+    small = {(r.square_id, r.sensor_id) for r in
+             spatial.match_points(cdf, pdf, "square_id", buffer_lon=0.0003, buffer_lat=0.0002).collect()}
+    large = {(r.square_id, r.sensor_id) for r in
+             spatial.match_points(cdf, pdf, "square_id", buffer_lon=0.0006, buffer_lat=0.0004).collect()}
+    assert small <= large and len(large) > len(small)
