@@ -45,13 +45,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     which the large-star / small-star alternation is proven to reach.
     """
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    while True:
-        if current.isEmpty():
-            break
+    current_count = current.count()
+    while current_count > 0:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt_count = nxt.count()
         # Both edge sets are distinct, so equal counts plus an empty difference mean equal sets.
-        same = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
-        current = nxt
+        same = nxt_count == current_count and nxt.exceptAll(current).isEmpty()
+        current, current_count = nxt, nxt_count
         if same:
             break
     # At convergence every non-root node has exactly one edge, to its component's smallest id.
