@@ -67,6 +67,9 @@ def stream_zone_labels(spark: SparkSession, source_dir: str, out_dir: str, tz: s
 
     Each batch merges its window sums, then relabels all cells from the stored
     windows (the thresholds are city-wide, so any batch may move any label).
+    Every batch writes a complete label version under its batch id, so readers
+    never see a half-replaced table and a replayed batch rewrites its own
+    version; the current labels are the latest version.
     """
     rows = _select(file_stream(spark, source_dir, ACTIVITY_SCHEMA, name_glob), ACTIVITY_SCHEMA)
     base = out_dir.rstrip("/")
@@ -75,10 +78,23 @@ def stream_zone_labels(spark: SparkSession, source_dir: str, out_dir: str, tz: s
     def relabel(df: DataFrame, bid: int) -> None:
         merge.merge_activity_windows(df, str(bid), root, tz)
         windows = merge.stored_window_sums(df.sparkSession, root)
-        act.classify(act.zone_totals(windows)).write.mode("overwrite").parquet(f"{base}/labels")
+        act.classify(act.zone_totals(windows)).write.mode("overwrite").parquet(f"{base}/labels/batch={bid}")
 
     run_until_done(rows, f"{base}/_checkpoint", relabel)
-    return spark.read.parquet(f"{base}/labels").select("square_id", "is_work_square")
+    return current_labels(spark, f"{base}/labels")
+
+
+def current_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest complete label version in ``folder`` (one sub-folder per batch id)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("batch=")
+    ]
+    return spark.read.parquet(f"{folder.rstrip('/')}/batch={max(batches)}").select("square_id", "is_work_square")
 
 
 def stream_readings_dedup(spark: SparkSession, source_dir: str, out_dir: str,
