@@ -86,6 +86,11 @@ def stream_zone_labels(spark: SparkSession, source_dir: str, out_dir: str, tz: s
 
 def current_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete label version in ``folder`` (one sub-folder per batch id)."""
+    return latest_version(spark, folder).select("square_id", "is_work_square")
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The table in the ``batch=<id>`` sub-folder of ``folder`` with the largest id."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -94,7 +99,7 @@ def current_labels(spark: SparkSession, folder: str) -> DataFrame:
         for st in fs.listStatus(path)
         if st.isDirectory() and st.getPath().getName().startswith("batch=")
     ]
-    return spark.read.parquet(f"{folder.rstrip('/')}/batch={max(batches)}").select("square_id", "is_work_square")
+    return spark.read.parquet(f"{folder.rstrip('/')}/batch={max(batches)}")
 
 
 def stream_readings_dedup(spark: SparkSession, source_dir: str, out_dir: str,
@@ -136,12 +141,13 @@ def stream_december_totals(spark: SparkSession, source_dir: str, legend: DataFra
         totals = distinct_rows.join(sensors, "sensor_id", "left_semi").groupBy("sensor_id").agg(
             F.sum("v").cast("bigint").alias("sum_measurement")
         )
-        totals.write.mode("overwrite").parquet(f"{base}/totals")
+        # One complete version per batch: readers never see a half-replaced table.
+        totals.write.mode("overwrite").parquet(f"{base}/totals/batch={bid}")
 
     run_until_done(rows, f"{base}/_checkpoint", apply)
     if not merge.path_exists(spark, f"{base}/totals"):
         return spark.createDataFrame([], "sensor_id bigint, sum_measurement bigint")
-    return spark.read.parquet(f"{base}/totals")
+    return latest_version(spark, f"{base}/totals").select("sensor_id", "sum_measurement")
 
 
 def stream_late_activity_audit(spark: SparkSession, source_dir: str, out_dir: str,
