@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import decontamination, line_dedup, packing, quality, simhash
+from zonelytics.llm import (
+    decontamination,
+    embeddings,
+    language,
+    line_dedup,
+    ngram_lm,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+)
 from zonelytics.sources.readers import read_table
 
 
@@ -44,3 +55,40 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     packed = packing.pack(read_table(spark, data_dir, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in 40 shards of equal counts and equal mixture of sources."""
+    sharded = sharding.interleave(read_table(spark, data_dir, "documents"), 40)
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the known languages of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    told = language.identify(docs, language.fit(docs.where(~_held_out(4, 2))))
+    return told.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, spans and a digest of the credentials in every document."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    base = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(F.filter("secrets", lambda s: s.kind.isin(*base))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document under bigram counts of the whole corpus."""
+    return ngram_lm.score(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of near duplicates of every embedding, compared within its label."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
