@@ -120,7 +120,8 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
             rows.append(("\n".join(kept), len(every), len(every) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(key) == F.col("_doc"), "left")
+    # Always a merge join: the volume shuffled grows in step with the documents.
+    joined = docs.join(gone.withColumnRenamed("doc", "_doc").hint("merge"), F.col(key) == F.col("_doc"), "left")
     return joined.withColumn("_clean", clean(F.col(text), F.col("_gone"))).withColumns({
         text: F.col("_clean.text"), "n_lines": F.col("_clean.n_lines"), "n_dropped": F.col("_clean.n_dropped"),
     }).drop("_clean", "_gone", "_doc")
