@@ -18,7 +18,10 @@ from __future__ import annotations
 import base64
 import math
 import os
+from array import array
 from functools import lru_cache
+from itertools import repeat
+from operator import getitem
 
 import numpy as np
 import pandas as pd
@@ -36,16 +39,23 @@ K1, B = 1.2, 0.75
 
 
 class WordIds(dict):
-    """Token ids, as bytes, of a word with the space before it; refilled when it grows too large."""
+    """Token ids, as bytes, of a word with the space before it.
 
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 300_000):
-        self.encoding, self.limit = encoding, limit
+    Holds up to ``limit`` words and as many from before it was last full, so
+    words that keep coming back are encoded once and memory stays bounded.
+    """
+
+    def __init__(self, encoding: tiktoken.Encoding, limit: int = 250_000):
+        self.encoding, self.limit, self.older = encoding, limit, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = np.array(self.encoding.encode_ordinary(" " + word), "<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
         if len(word) < 40:
+            if len(self) >= self.limit:
+                self.older = dict(self)
+                self.clear()
             self[word] = ids
         return ids
 
@@ -66,7 +76,7 @@ def encode(text: str, words: WordIds) -> np.ndarray:
         return np.array(words.encoding.encode_ordinary(text), "<u4")
     first, *rest = text.split(" ")
     head = np.array(words.encoding.encode_ordinary(first), "<u4").tobytes()
-    return np.frombuffer(head + b"".join(map(words.__getitem__, rest)), "<u4")
+    return np.frombuffer(head + b"".join(map(getitem, repeat(words), rest)), "<u4")
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
