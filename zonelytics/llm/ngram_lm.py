@@ -13,9 +13,10 @@ very frequent n-gram is one row per task.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonelytics.llm.packing import _words, encode, read_ranks
 from zonelytics.llm.shared import broadcast_if_small, stored
@@ -28,12 +29,18 @@ def token_table(docs: DataFrame, key: str, text: str, tokenizer_dir: str | None)
     """(doc, tokens) of every document; null texts have no tokens."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
-    @F.pandas_udf("array<int>")
-    def tokens(texts: pd.Series) -> pd.Series:
+    def tokenise(batches):
         words = _words(vocabulary.value)
-        return pd.Series([encode(t or "", words).astype(np.int32) for t in texts], dtype=object)
-
-    return stored(docs.select(F.col(key).alias("doc"), tokens(F.col(text)).alias("tokens")), "lm-tokens")
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                tokens = [encode(t or "", words).view(np.int32) for t in part.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(tokens))], ["doc", "tokens"])
+
+    schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
+    return stored(docs.select(key, text).mapInArrow(tokenise, schema), "lm-tokens")
 
 
 def _places(tokens: DataFrame) -> DataFrame:
