@@ -1,5 +1,6 @@
 import math
 import random
+from array import array
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from zonelytics.llm import ngram_lm, packing
 
 def by_hand(texts, order, backoff=0.4):
     words = packing._words(packing.read_ranks())
-    tokens = [packing.encode(t or "", words).tolist() for t in texts]
+    tokens = [array("I", packing.encode(t or "", words)).tolist() for t in texts]
     counts = Counter(tuple(t[i:i + n]) for t in tokens for n in range(1, order + 1) for i in range(len(t) - n + 1))
     total = sum(map(len, tokens))
 

@@ -23,7 +23,7 @@ def test_word_by_word_encoding_equals_the_tokenizer(tokenizer):
     signs = ["a", "Bc", " ", " ", "  ", "\n", "\t", "'s", "'", "12", "é", " ", "漢", "!", "—", "\r\n", "<|endoftext|>", " "]
     for _ in range(3000):
         text = "".join(rng.choices(signs, k=rng.randint(0, 12)))
-        assert packing.encode(text, words).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(packing.encode(text, words), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def check_packing(rows, texts, tokenizer, window):

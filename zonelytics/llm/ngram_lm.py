@@ -34,7 +34,7 @@ def token_table(docs: DataFrame, key: str, text: str, tokenizer_dir: str | None)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                tokens = [encode(t or "", words).view(np.int32) for t in part.column(1).to_pylist()]
+                tokens = [np.frombuffer(encode(t or "", words), np.int32) for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(tokens))], ["doc", "tokens"])

@@ -34,7 +34,9 @@ from pyspark.sql import types as T
 from zonelytics.llm.shared import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END = 0
+#: Bytes of a token id; the end mark is id 0.
+WIDTH = 4
+END = bytes(WIDTH)
 K1, B = 1.2, 0.75
 
 
@@ -66,17 +68,16 @@ def _words(ranks: bytes) -> WordIds:
     return WordIds(tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}))
 
 
-def encode(text: str, words: WordIds) -> np.ndarray:
-    """Token ids of ``text``.
+def encode(text: str, words: WordIds) -> bytes:
+    """Token ids of ``text`` as little-endian unsigned 32-bit numbers.
 
     A single space always starts a new token, so words between single spaces are
     encoded one by one and looked up when seen before; other texts go whole.
     """
     if "  " in text:
-        return np.array(words.encoding.encode_ordinary(text), "<u4")
+        return array("I", words.encoding.encode_ordinary(text)).tobytes()
     first, *rest = text.split(" ")
-    head = np.array(words.encoding.encode_ordinary(first), "<u4").tobytes()
-    return np.frombuffer(head + b"".join(map(getitem, repeat(words), rest)), "<u4")
+    return array("I", words.encoding.encode_ordinary(first)).tobytes() + b"".join(map(getitem, repeat(words), rest))
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -95,14 +96,14 @@ def tokenised_pieces(docs: DataFrame, key: str, text: str, window: int, ranks: b
             for at in range(0, batch.num_rows, 256):
                 owner, start, length, total, ids = [], [], [], [], []
                 for i, whole in enumerate(batch.column(1).slice(at, 256).to_pylist(), at):
-                    tokens = np.append(encode(whole or "", words), np.uint32(END)).astype("<u4")
-                    for a in range(0, len(tokens), window):
-                        part = tokens[a:a + window]
+                    tokens = encode(whole or "", words) + END
+                    for a in range(0, len(tokens), WIDTH * window):
+                        part = tokens[a:a + WIDTH * window]
                         owner.append(i)
-                        start.append(a)
-                        length.append(len(part))
-                        total.append(len(tokens))
-                        ids.append(part.tobytes())
+                        start.append(a // WIDTH)
+                        length.append(len(part) // WIDTH)
+                        total.append(len(tokens) // WIDTH)
+                        ids.append(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner)), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
                      pa.array(total, pa.int64()), pa.array(ids, pa.binary())], schema.names)
@@ -144,6 +145,12 @@ class Index:
         self.owner, self.weight = owner[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
 
+    def keep(self, pieces: np.ndarray) -> None:
+        """Forget all entries but those of ``pieces`` (true where kept)."""
+        kept = pieces[self.owner]
+        self.first = np.concatenate(([0], np.cumsum(kept)))[self.first]
+        self.owner, self.weight = self.owner[kept], self.weight[kept]
+
     def scores(self, piece: int) -> np.ndarray:
         """BM25 score of every piece in the shard for the tokens of ``piece``."""
         begin, end = self.first[self.terms[piece]], self.first[self.terms[piece] + 1]
@@ -154,7 +161,7 @@ class Index:
 
 def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> list[tuple]:
     """(piece, start in it, length, sequence, offset) for all parts, every window but the last full."""
-    index = Index(pieces, idf, mean_length)
+    index, indexed = Index(pieces, idf, mean_length), len(pieces)
     unused = np.ones(len(pieces), bool)
     rest = None  # a piece that was cut: (number, where its rest starts)
     out, sequence, fresh = [], 0, 0
@@ -169,6 +176,9 @@ def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, mean_length: float,
         rest, offset = None, len(pieces[seed]) - start
         out.append((seed, start, offset, sequence, 0))
         left = np.flatnonzero(unused)
+        if len(left) < 0.7 * indexed:
+            index.keep(unused)
+            indexed = len(left)
         if offset < window and len(left):
             for other in left[np.argsort(-index.scores(seed)[left], kind="stable")].tolist():
                 length = min(len(pieces[other]), window - offset)
