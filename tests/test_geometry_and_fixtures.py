@@ -13,15 +13,14 @@ from zonelytics.operators import pollution as pol
 from zonelytics.operators import spatial
 from zonelytics.sources.readers import read_grid_geojson
 
-BOX = [0, 0, 10, 0, 10, 10, 0, 10]
-CELL1 = [9.011491, 45.358803, 9.014491, 45.358803, 9.014491, 45.356686, 9.011491, 45.356686]
-RING = [[9.0114910478323, 45.35880131440966], [9.014491488013135, 45.35880097314403],
-        [9.0144909480813, 45.35668565341486], [9.011490619692509, 45.356685994655464],
-        [9.0114910478323, 45.35880131440966]]
-LEGEND_COLS = ("sensor_id bigint, sensor_street_name string, sensor_lat float, sensor_long float, "
-               "sensor_type string, uom string, time_instant_format string")
-# A made-up station label, with the double space the legend is known to carry.
-STREET = "Castrena - P.zza  Prova"
+# A made-up grid of slightly skewed cells, corners from the north-west clockwise.
+WEST, SOUTH, WIDTH, HEIGHT, SKEW = 12.5, 41.25, 0.004, 0.003, 0.0001
+BUFFER_LON, BUFFER_LAT = 0.0003, 0.0002
+
+
+def corners(column, row):
+    x, y = WEST + column * WIDTH, SOUTH + row * HEIGHT
+    return [x + SKEW, y + HEIGHT, x + WIDTH + SKEW, y + HEIGHT, x + WIDTH, y, x, y]
 
 
 def rings(flat, close=True):
@@ -29,77 +28,65 @@ def rings(flat, close=True):
     return [pts + [pts[0]]] if close else [pts]
 
 
-def inside(spark, flat, lat, lon, buffer=(0.0003, 0.0002)):
-    df = spark.createDataFrame([(rings(flat), lat, lon)], "r array<array<array<double>>>, lat double, lon double")
-    q = df.select("*", *quad_columns(F.col("r"), *buffer))
-    return q.select(point_in_quad(F.col("lon"), F.col("lat")).alias("m")).first().m
-
-
-def test_point_inside_box(spark):
-    assert inside(spark, BOX, 1.0, 2.0) is True
-
-
-def test_point_on_unbuffered_corner_of_cell(spark):
-    assert inside(spark, CELL1, 45.358803, 9.011491) is True
-
-
-def test_point_outside_box(spark):
-    assert inside(spark, BOX, 12.0, 11.0) is False
-
-
-def test_edge_with_zero_buffer_matches_and_swapped_axes_do_not(spark):
-    assert inside(spark, CELL1, 45.357, 9.014491, buffer=(0.0, 0.0)) is True
-    assert inside(spark, CELL1, 9.012, 45.357) is False
-
-
-def test_null_point_null_corner_and_short_geometry_match_nothing(spark):
-    df = spark.createDataFrame(
-        [(1, rings(CELL1), None, 9.012), (2, [[[9.011491, None], [9.014491, 45.358803], [9.014491, 45.356686],
-                                                [9.011491, 45.356686], [9.011491, 45.358803]]], 45.357, 9.012),
-         (3, [[[9.011491, 45.358803], [9.014491, 45.358803], [9.014491, 45.356686]]], 45.357, 9.012)],
-        "id int, r array<array<array<double>>>, lat double, lon double",
-    )
-    got = df.select("id", *quad_columns(F.col("r"))).join(df.select("id", "lat", "lon"), "id").select(
-        "id", point_in_quad(F.col("lon"), F.col("lat")).alias("m")
-    )
-    assert {r.id: r.m for r in got.collect()} == {1: False, 2: False, 3: False}
-
-
-def test_geojson_feature_becomes_cell_with_float_corners(spark):
-    doc = {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": "EPSG:4326"}},
-           "features": [{"type": "Feature", "id": 0, "geometry": {"type": "Polygon", "coordinates": [RING]},
-                         "properties": {"cellId": 1}, "extra": "ignored"}]}
-    folder = tempfile.mkdtemp()
-    with open(os.path.join(folder, "grid.geojson"), "w") as f:
-        json.dump(doc, f, indent=2)
-    grid = read_grid_geojson(spark, os.path.join(folder, "grid.geojson"))
-    rows = spatial.parse_grid(grid).collect()
-    assert len(rows) == 1 and rows[0].square_id == 1
-    assert rows[0].coordinates == pytest.approx(CELL1, abs=2e-6)
-    assert grid.schema["coordinates"].dataType.simpleString() == "array<array<array<double>>>"
-
-
-def test_december_total_of_one_reading(spark):
+def test_points_against_the_buffered_cell(spark):
+    """Points step outwards from the middle of each side; only the buffer's width beyond it still counts."""
+    x, y = WEST + WIDTH / 2, SOUTH + HEIGHT / 2
+    cases = [(x, y, True), (None, y, False), (x, None, False), (y, x, False)]
+    for share, within in ((0.0, True), (0.9, True), (1.1, False), (20.0, False)):
+        cases += [(x, SOUTH - share * BUFFER_LAT, within), (x, SOUTH + HEIGHT + share * BUFFER_LAT, within),
+                  (WEST + SKEW / 2 - share * BUFFER_LON, y, within), (WEST + WIDTH + SKEW / 2 + share * BUFFER_LON, y, within)]
+    points = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, lon double, lat double, want boolean")
+    cell = spark.createDataFrame([(rings(corners(0, 0)),)], "r array<array<array<double>>>")
+    quad = cell.select(*quad_columns(F.col("r"), BUFFER_LON, BUFFER_LAT))
+    found = points.join(quad).select("i", "want", point_in_quad(F.col("lon"), F.col("lat")).alias("got")).collect()
+    assert len(found) == len(cases) and all(r.got == r.want for r in found), found
+
+
+def test_broken_rings_match_nothing(spark):
+    whole = rings(corners(2, 1))
+    no_latitude = [[[whole[0][0][0], None], *whole[0][1:]]]
+    df = spark.createDataFrame([("hole", no_latitude), ("triangle", [whole[0][:3]]), ("whole", whole)],
+                               "name string, r array<array<array<double>>>")
+    middle = F.lit(WEST + 2.5 * WIDTH), F.lit(SOUTH + 1.5 * HEIGHT)
+    got = df.select("name", *quad_columns(F.col("r"))).select("name", point_in_quad(*middle).alias("inside"))
+    assert {r.name: r.inside for r in got.collect()} == {"hole": False, "triangle": False, "whole": True}
+
+
+def test_grid_file_becomes_one_row_per_feature(spark):
+    places = {31: (0, 0), 32: (1, 0), 131: (0, 1)}
+    features = [{"type": "Feature", "id": i, "properties": {"cellId": cell, "note": "x"},
+                 "geometry": {"type": "Polygon", "coordinates": rings(corners(*at))}}
+                for i, (cell, at) in enumerate(places.items())]
+    path = os.path.join(tempfile.mkdtemp(), "cells.geojson")
+    with open(path, "w") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f)
+    rows = spatial.parse_grid(read_grid_geojson(spark, path)).collect()
+    assert {r.square_id for r in rows} == set(places)
+    for r in rows:
+        assert r.coordinates == pytest.approx(corners(*places[r.square_id]), abs=1e-5)
+
+
+def test_monthly_total_takes_december_of_any_year(spark):
     legend = spark.createDataFrame(
-        [(5841, STREET, 45.47609, 9.143509, "Carbon Monoxide", "mg/m3", "YYYY/MM/DD HH24:MI")], LEGEND_COLS
-    )
-    readings = spark.createDataFrame([(5841, "2013/12/25 08:00", "1")], "sensor_id bigint, time_instant string, measurement string")
+        [(17, "Castrena - Via  Prova", 41.3, 12.6, "Ozone", "ug/m3", "YYYY/MM/DD HH24:MI")],
+        "sensor_id bigint, sensor_street_name string, sensor_lat float, sensor_long float, "
+        "sensor_type string, uom string, time_instant_format string")
+    readings = spark.createDataFrame(
+        [(17, "2018/12/01 00:00", "4"), (17, "2019/12/31 23:00", "30"), (17, "2019/11/30 23:00", "500"),
+         (17, "2019/12/02 01:00\n", "600"), (17, "2019/12/02 01:00", "700\n")],
+        "sensor_id bigint, time_instant string, measurement string")
     row = pol.sensor_pollution_stats(legend, readings).first()
-    assert (row.sensor_id, row.sum_measurement, row.sensor_street_name, row.sensor_type) == (5841, 1, STREET, "Carbon Monoxide")
-    assert row.sensor_lat == pytest.approx(45.47609) and row.sensor_long == pytest.approx(9.143509)
+    assert (row.sensor_id, row.sum_measurement, row.sensor_type) == (17, 34, "Ozone")
 
 
-@pytest.mark.parametrize("lat,lon,expected", [(45.357, 9.012, 1), (45.459, 9.112, 0)])
-def test_inner_spatial_join(spark, lat, lon, expected):
-    cells = spark.createDataFrame([(1, rings(CELL1))], "square_id bigint, rings array<array<array<double>>>")
+def test_sensors_meet_the_cells_they_lie_in(spark):
+    cells = spark.createDataFrame([(10 * r + c, rings(corners(c, r))) for r in range(3) for c in range(3)],
+                                  "square_id bigint, rings array<array<array<double>>>")
     sensors = spark.createDataFrame(
-        [(5841, 1, STREET, "Carbon Monoxide", lat, lon)],
-        "sensor_id bigint, sum_measurement bigint, sensor_street_name string, sensor_type string, sensor_lat float, sensor_long float",
-    )
+        [(c, WEST + (c + 0.5) * WIDTH, SOUTH + 2.5 * HEIGHT) for c in range(3)] + [(9, WEST - 1.0, SOUTH)],
+        "sensor_id bigint, sensor_long double, sensor_lat double")
     got = spatial.match_points(cells, sensors, "square_id").collect()
-    assert len(got) == expected
-    if expected:
-        assert (got[0].square_id, got[0].sensor_id, got[0].sum_measurement) == (1, 5841, 1)
+    assert sorted((r.square_id, r.sensor_id) for r in got) == [(20, 0), (21, 1), (22, 2)]
 
 
 def test_corner_shared_by_four_cells_matches_all_four(spark):
@@ -137,8 +124,8 @@ def test_tiled_join_equals_nested_loop_on_random_cells(spark):
 
 
 def test_tile_join_plans_without_nested_loop(spark):
-    cdf = spark.createDataFrame([(1, rings(CELL1))], "square_id bigint, rings array<array<array<double>>>")
-    pdf = spark.createDataFrame([(1, 9.012, 45.357)], "sensor_id bigint, sensor_long double, sensor_lat double")
+    cdf = spark.createDataFrame([(1, rings(corners(0, 0)))], "square_id bigint, rings array<array<array<double>>>")
+    pdf = spark.createDataFrame([(1, WEST, SOUTH)], "sensor_id bigint, sensor_long double, sensor_lat double")
     plan = spatial.match_points(cdf, pdf, "square_id")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 

@@ -45,7 +45,8 @@ def scanned_tables(spark, df) -> list:
 
 
 def test_fact_table_scans_activity_once(spark, sf001):
-    df = q.zone_sensor_fact(spark, sf001)
+    # The plan whose rows the query writes as the fact table.
+    df = q.zones.zone_sensor_fact(*q._fact_inputs(spark, sf001, q.DEFAULT_TZ, q.DECEMBER))
     tables = scanned_tables(spark, df)
     # The per-cell totals are snapshotted first, so the fact plan itself reads no activity.
     assert tables.count("cell_activity.parquet") <= 1, tables

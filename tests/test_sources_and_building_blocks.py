@@ -68,5 +68,5 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 2**30, executor_cores=4, executors=10)
     large = cluster_settings(100 * 2**40, executor_cores=4, executors=1000)
     assert int(small["spark.sql.shuffle.partitions"]) == 120
-    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert int(large["spark.sql.shuffle.partitions"]) == 12000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

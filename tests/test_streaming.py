@@ -12,12 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import _close, _norm
+from zonelytics import queries as q
 from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
 from zonelytics.sources import readers as rd
 from zonelytics.streaming import jobs, merge
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Several small batches, so that merging between batches is tested."""
+    monkeypatch.setattr(jobs, "BYTES_PER_BATCH", 1)
+
+
 def same_rows(a, b):
     cols = a.columns
     ra = sorted([tuple(r[c] for c in cols) for r in a.collect()], key=lambda r: tuple(_norm(v) for v in r))
@@ -156,3 +163,32 @@ def test_late_audit_counts_rows_behind_event_time(spark):
     out = {(r.square_id, str(r.day)): r.late_rows for r in
            jobs.stream_late_activity_audit(spark, src, os.path.join(tmp, "out")).collect()}
     assert out == {(1, "2019-12-01"): 1, (2, "2019-12-01"): 1}
+
+
+def _as_folders(spark, data_dir, *tables):
+    """The tables as folders of several part files, as Spark writes them."""
+    root = tempfile.mkdtemp()
+    for t in tables:
+        spark.read.parquet(f"{data_dir}/{t}.parquet").repartition(3).write.parquet(f"{root}/{t}.parquet")
+    return root
+
+
+def _rows(df):
+    return sorted((tuple(round(v, 3) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+
+def test_stream_queries_read_folder_tables(spark, sf0001):
+    data = _as_folders(spark, sf0001, "cell_activity", "sensor_readings", "sensor_legend")
+    assert _rows(q.stream_activity_window_sums(spark, data)) == _rows(q.activity_window_sums(spark, sf0001))
+    assert _rows(q.stream_classify_zones(spark, data)) == _rows(q.classify_zones(spark, sf0001))
+    assert _rows(q.stream_sensor_december_totals(spark, data)) == _rows(q.stream_sensor_december_totals(spark, sf0001)) != []
+
+
+def test_two_deliveries_add_up_and_repeats_change_nothing(spark, sf0001):
+    activity = spark.read.parquet(f"{sf0001}/cell_activity.parquet")
+    halves, out = [tempfile.mkdtemp() for _ in range(2)], tempfile.mkdtemp()
+    for n, half in enumerate(halves):
+        activity.where(F.pmod("square_id", F.lit(2)) == n).write.parquet(f"{half}/cell_activity.parquet")
+    for half in (*halves, halves[0]):
+        stored = q.upsert_activity_window_sums(spark, half, out)
+    assert _rows(stored) == _rows(q.activity_window_sums(spark, sf0001))

@@ -8,15 +8,16 @@ row never aborts a job under ANSI mode and never parses to a wrong value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of the text; ``$`` would also accept a final line break.
 # Layouts of ``time_instant``: hourly sensors and daily sensors.
-HOURLY_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"
-DAILY_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+HOURLY_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+DAILY_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 # Legend names of the two layouts.
 HOURLY_FORMAT = "YYYY/MM/DD HH24:MI"
 DAILY_FORMAT = "YYYY/MM/DD"
 
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _date_part(text: Column) -> Column:

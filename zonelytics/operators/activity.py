@@ -369,8 +369,13 @@ def approx_window_quantiles(windows: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def sample_rows(activity: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (same fraction in every cell)."""
-    return activity.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a Parquet table with probability ``fraction`` (same fraction in every cell).
+
+    The choice hashes the seed with the row's file and place in it, so it does
+    not depend on how the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return activity.where(F.shiftrightunsigned(place, 11) < fraction * 2**53)
 
 
 SLOT_MS = 600000

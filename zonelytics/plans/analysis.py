@@ -128,7 +128,12 @@ def pollution_activity_regression(totals: DataFrame, substance_conc: DataFrame,
     b2 = F.when(unique, (s11 * s2y - s12 * s1y) / det)
     out = g.withColumns({"b1": b1, "b2": b2})
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
-    r2 = F.when(syy > 0, (F.col("b1") * s1y + F.col("b2") * s2y) / syy)
+    # Without unique coefficients one predictor explains all that both do.
+    explained = (
+        F.when(unique, F.col("b1") * s1y + F.col("b2") * s2y)
+        .when(s11 > 0, s1y * s1y / s11).when(s22 > 0, s2y * s2y / s22).otherwise(F.lit(0.0))
+    )
+    r2 = F.when(syy > 0, explained / syy)
     return out.select("substance", "n", b0.alias("b0"), "b1", "b2", r2.alias("r2"))
 
 

@@ -67,7 +67,7 @@ def ingest_activity(activity: DataFrame, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/activity"
     (
         valid.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day")
         .parquet(path)
     )
@@ -113,6 +113,10 @@ def parse_readings(readings: DataFrame, legend: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+#: A month of readings is written by up to so many tasks, dealt by sensor.
+FILES_PER_MONTH = 16
+
+
 def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> DataFrame:
     """Write valid readings partitioned by year and month; quarantine rows that do not parse."""
     parsed = parse_readings(readings, legend)
@@ -123,10 +127,10 @@ def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> Dat
     valid = parsed.where(F.col("reason").isNull()).select(
         "sensor_id", "reading_time", "value",
         F.year("reading_time").alias("year"), F.month("reading_time").alias("month"),
-    ).repartition("year", "month")
+    ).repartition("year", "month", F.pmod(F.hash("sensor_id"), F.lit(FILES_PER_MONTH)))
     (
         valid.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("year", "month")
         .parquet(f"{root}/readings")
     )

@@ -17,7 +17,7 @@ from zonelytics.operators import quality, spatial
 from zonelytics.operators.graph import work_zone_districts as _districts
 from zonelytics.plans import analysis, ingest, publish as pub, zones
 from zonelytics.sources import readers as rd
-from zonelytics.sources.sinks import work_folder
+from zonelytics.sources.sinks import work_folder, write_parquet_table
 
 DEFAULT_TZ = "UTC"
 DECEMBER = 12
@@ -269,34 +269,43 @@ def _fact_inputs(spark: SparkSession, data_dir: str, tz: str, month: int, totals
     return zones_, rd.grid(spark, data_dir), stats
 
 
-def zone_sensor_fact(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month: int = DECEMBER) -> DataFrame:
-    """Classified cells with corners and every sensor in the buffered cell."""
-    return zones.zone_sensor_fact(*_fact_inputs(spark, data_dir, tz, month))
+def _written(rows: DataFrame, table: str, out_dir: str | None) -> DataFrame:
+    """Replace the table ``<out_dir>/<table>`` with ``rows`` and return what it holds."""
+    spark = rows.sparkSession
+    root = out_dir or work_folder(spark, "reports")
+    write_parquet_table(rows, root, table)
+    return spark.read.schema(rows.schema).parquet(f"{root.rstrip('/')}/{table}")
 
 
-def top_polluted_work(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def zone_sensor_fact(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month: int = DECEMBER,
+                     out_dir: str | None = None) -> DataFrame:
+    """Classified cells with corners and every sensor in the buffered cell, written as a table for the reports."""
+    return _written(zones.zone_sensor_fact(*_fact_inputs(spark, data_dir, tz, month)), "zone_sensor_fact", out_dir)
+
+
+def top_polluted_work(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k work cells with the highest December concentration."""
-    return zones.top_zones(zone_sensor_fact(spark, data_dir), True, True, k)
+    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), True, True, k), "top_polluted_work", out_dir)
 
 
-def top_polluted_residential(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_polluted_residential(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k residential cells with the highest December concentration."""
-    return zones.top_zones(zone_sensor_fact(spark, data_dir), False, True, k)
+    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), False, True, k), "top_polluted_residential", out_dir)
 
 
-def top_clean_residential(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_clean_residential(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k measured residential cells with the lowest December concentration."""
-    return zones.top_zones(zone_sensor_fact(spark, data_dir), False, False, k)
+    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), False, False, k), "top_clean_residential", out_dir)
 
 
-def top_clean_work(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_clean_work(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k measured work cells with the lowest December concentration."""
-    return zones.top_zones(zone_sensor_fact(spark, data_dir), True, False, k)
+    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), True, False, k), "top_clean_work", out_dir)
 
 
-def undefined_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def undefined_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fact rows of classified, located cells without a December measurement."""
-    return zones.undefined_zones(zone_sensor_fact(spark, data_dir))
+    return _written(zones.undefined_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir)), "undefined_zones", out_dir)
 
 
 def zone_concentration_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,8 +420,7 @@ def stream_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str
     """Window sums kept current from the activity feed read as a file stream."""
     from zonelytics.streaming import jobs
 
-    return jobs.stream_window_sums(spark, data_dir, out_dir or work_folder(spark, "stream-windows"), tz,
-                                   name_glob=f"{rd.ACTIVITY}.parquet")
+    return jobs.stream_window_sums(spark, rd.stream_path(data_dir, rd.ACTIVITY), out_dir or work_folder(spark, "stream-windows"), tz)
 
 
 def stream_cell_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -420,8 +428,7 @@ def stream_cell_daily_activity(spark: SparkSession, data_dir: str, out_dir: str
     """Daily per-cell activity totals kept current from the activity stream."""
     from zonelytics.streaming import jobs
 
-    return jobs.stream_daily_activity(spark, data_dir, out_dir or work_folder(spark, "stream-daily"), tz,
-                                      name_glob=f"{rd.ACTIVITY}.parquet")
+    return jobs.stream_daily_activity(spark, rd.stream_path(data_dir, rd.ACTIVITY), out_dir or work_folder(spark, "stream-daily"), tz)
 
 
 def stream_classify_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -429,16 +436,14 @@ def stream_classify_zones(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Work or residential labels kept current while activity streams in."""
     from zonelytics.streaming import jobs
 
-    return jobs.stream_zone_labels(spark, data_dir, out_dir or work_folder(spark, "stream-labels"), tz,
-                                   name_glob=f"{rd.ACTIVITY}.parquet")
+    return jobs.stream_zone_labels(spark, rd.stream_path(data_dir, rd.ACTIVITY), out_dir or work_folder(spark, "stream-labels"), tz)
 
 
 def stream_readings_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct reading row passed downstream exactly once."""
     from zonelytics.streaming import jobs
 
-    return jobs.stream_readings_dedup(spark, data_dir, out_dir or work_folder(spark, "stream-dedup"),
-                                      name_glob=f"{rd.READINGS}.parquet")
+    return jobs.stream_readings_dedup(spark, rd.stream_path(data_dir, rd.READINGS), out_dir or work_folder(spark, "stream-dedup"))
 
 
 def stream_sensor_december_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -446,27 +451,28 @@ def stream_sensor_december_totals(spark: SparkSession, data_dir: str, out_dir: s
     """Per-sensor December totals over distinct rows of the readings stream."""
     from zonelytics.streaming import jobs
 
-    return jobs.stream_december_totals(spark, data_dir, rd.legend(spark, data_dir),
-                                       out_dir or work_folder(spark, "stream-december"), month,
-                                       name_glob=f"{rd.READINGS}.parquet")
+    return jobs.stream_december_totals(spark, rd.stream_path(data_dir, rd.READINGS), rd.legend(spark, data_dir),
+                                       out_dir or work_folder(spark, "stream-december"), month)
 
 
 def upsert_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 tz: str = DEFAULT_TZ) -> DataFrame:
-    """Merge the activity table, as one delivery, into stored window sums."""
+    """Merge the activity table, as one delivery, into stored window sums; merging it again changes nothing."""
     from zonelytics.streaming import merge
 
     root = out_dir or work_folder(spark, "upsert-windows")
-    merge.merge_activity_windows(rd.activity(spark, data_dir), rd.ACTIVITY, root, tz)
+    delivery = rd.activity(spark, data_dir)
+    merge.merge_activity_windows(delivery, merge.content_id(delivery), root, tz)
     return merge.stored_window_sums(spark, root)
 
 
 def upsert_sensor_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the readings table, as one delivery, into stored per-sensor monthly totals."""
+    """Merge the readings table, as one delivery, into stored monthly totals; merging it again changes nothing."""
     from zonelytics.streaming import merge
 
     root = out_dir or work_folder(spark, "upsert-months")
-    merge.merge_sensor_months(rd.readings(spark, data_dir), rd.READINGS, root)
+    delivery = rd.readings(spark, data_dir)
+    merge.merge_sensor_months(delivery, merge.content_id(delivery), root)
     return merge.stored_sensor_months(spark, root)
 
 

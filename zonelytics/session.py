@@ -13,14 +13,16 @@ import math
 
 
 def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
-                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+                     target_partition_bytes: int = 256 * 1024 * 1024, shuffled_share: float = 0.02) -> dict[str, str]:
     """Settings sized so shuffle partitions and scan splits hold about ``target_partition_bytes``.
 
-    Shuffle partitions start at max(input / target, 3 x total cores); adaptive
+    The jobs aggregate before they shuffle, so only ``shuffled_share`` of the
+    input is expected to move; partitions follow from that volume, not from the
+    input. They start at max(shuffled / target, 3 x total cores); adaptive
     execution then coalesces small ones and splits skewed ones at run time.
     """
     cores = executor_cores * executors
-    shuffle_partitions = max(int(math.ceil(input_bytes / target_partition_bytes)), 3 * cores)
+    shuffle_partitions = max(int(math.ceil(input_bytes * shuffled_share / target_partition_bytes)), 3 * cores)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

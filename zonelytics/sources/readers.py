@@ -22,9 +22,18 @@ LEGEND = "sensor_legend"
 READINGS = "sensor_readings"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path as a pattern, which streams read whether it is one file or a folder of files."""
+    return table_path(data_dir, name).removesuffix("t") + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,13 @@ from zonelytics.schemas import ACTIVITY_SCHEMA, READINGS_SCHEMA
 from zonelytics.streaming import merge
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema, name_glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+#: A micro-batch takes new files up to about this volume, and one file at least.
+BYTES_PER_BATCH = 64 * 2**30
+
+
+def file_stream(spark: SparkSession, source_dir: str, schema, name_glob: str | None = None) -> DataFrame:
     """Parquet files of ``source_dir`` (optionally filtered by file name) as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source_dir)

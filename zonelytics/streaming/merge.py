@@ -19,6 +19,7 @@ from zonelytics.functions.times import wall_clock
 from zonelytics.schemas import ACTIVITY_CHANNELS
 
 PARTIALS = "partials"
+FILES_PER_DAY = 4
 TABLE = "table"
 
 
@@ -33,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def content_id(delivery: DataFrame) -> str:
+    """An id that equal deliveries share: their row count and the sum of their row hashes."""
+    row = F.xxhash64(*delivery.columns).cast("decimal(38,0)")
+    n, total = delivery.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return f"{n:x}-{int(total) % 2**64:016x}"
+
+
 def write_partial(partial: DataFrame, root: str, delivery_id: str) -> list:
     """Replace the partial aggregates of one delivery; return the days it touches.
 
@@ -41,8 +49,9 @@ def write_partial(partial: DataFrame, root: str, delivery_id: str) -> list:
     """
     partial = partial.checkpoint(eager=True)
     path = f"{_root(root)}/{PARTIALS}/delivery={delivery_id}"
-    # A day's partial is small (cells x windows), so one file per day keeps the log compact.
-    partial.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    # A few files a day keep the log compact without one task writing a whole day or month.
+    spread = F.pmod(F.xxhash64(*partial.columns), F.lit(FILES_PER_DAY))
+    partial.repartition("day", spread).write.mode("overwrite").partitionBy("day").parquet(path)
     return [r["day"] for r in partial.select("day").distinct().collect()]
 
 
