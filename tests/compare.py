@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("cell_activity", "city_grid", "sensor_legend", "sensor_readings")
+TABLES = ("cell_activity", "activity_arrivals", "city_grid", "sensor_legend", "sensor_readings")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,8 @@ import tempfile
 
 from zonelytics import queries as q
 from zonelytics.plans import ingest
-from zonelytics.plans.zones import REPORT_ORDER
-from zonelytics.sources.sinks import read_parquet_table
+from zonelytics.plans.zones import FACT_TABLE, REPORT_ORDER, TOP_POLLUTED_WORK
+from zonelytics.sources.sinks import replace_table
 
 ACT_COLS = ("square_id int, time_interval bigint, country_code int, sms_in_activity float, sms_out_activity float, "
             "call_in_activity float, call_out_activity float, inet_traffic_activity float")
@@ -14,16 +14,27 @@ ACT_COLS = ("square_id int, time_interval bigint, country_code int, sms_in_activ
 
 def test_republishing_leaves_the_same_tables(spark, sf0001):
     out = tempfile.mkdtemp()
-    # A frame over published files goes stale once they are replaced, so count it now.
-    first_rows = q.zone_pollution_reports(spark, sf0001, out_dir=out).count()
-    before = {t: sorted(map(str, read_parquet_table(spark, out, t).collect())) for t in REPORT_ORDER}
+    stored = lambda: {t: sorted(map(str, spark.read.parquet(f"{out}/{t}").collect())) for t in REPORT_ORDER}
+    published = q.zone_pollution_reports(spark, sf0001, out_dir=out)
+    before, rows = stored(), published.count()
     q.zone_pollution_reports(spark, sf0001, out_dir=out)
-    after = {t: sorted(map(str, read_parquet_table(spark, out, t).collect())) for t in REPORT_ORDER}
-    assert before == after
-    assert sorted(os.listdir(out)) == sorted(REPORT_ORDER)
+    assert stored() == before
+    assert sorted(os.listdir(out)) == sorted((*REPORT_ORDER, FACT_TABLE))
     counts = {r.table_name: r.rows_written for r in q.publish_reports(spark, sf0001, out_dir=out).collect()}
     assert counts == {t: len(before[t]) for t in REPORT_ORDER}
-    assert first_rows == sum(counts.values())
+    assert rows == sum(counts.values())
+
+
+def test_a_report_table_keeps_its_declared_types(spark, sf0001):
+    out = tempfile.mkdtemp()
+    first = q.top_polluted_work(spark, sf0001, out_dir=out)
+    types, rows = first.dtypes, first.collect()
+    wider = spark.createDataFrame([(7, [1.0], 5, 1, "x")], "square_id bigint, coordinates array<double>, "
+                                  "total_concentration int, sensors_count int, sensors_type string")
+    refilled = replace_table(wider, out, TOP_POLLUTED_WORK, "square_id string")
+    assert refilled.dtypes == types and [r.square_id for r in refilled.collect()] == [7]
+    again = q.top_polluted_work(spark, sf0001, out_dir=out)
+    assert (again.dtypes, again.collect()) == (types, rows)
 
 
 def test_ingest_quarantines_invalid_rows_with_reasons(spark):

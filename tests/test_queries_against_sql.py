@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, duck
 from zonelytics import queries as q
 from zonelytics.operators import activity_sql as A
 from zonelytics.operators import pollution_sql as P
+from zonelytics.plans import exposure_sql as E
 from zonelytics.plans import zones_sql as Z
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     (q.stream_classify_zones, A.CLASSIFY_ZONES_SQL),
     (q.stream_readings_dedup, P.DISTINCT_READINGS_SQL),
     (q.stream_sensor_december_totals, P.SENSOR_DECEMBER_TOTALS_DISTINCT_SQL),
+    (q.stream_late_activity_audit, A.LATE_ACTIVITY_SQL),
+    (q.sensor_station_cells, E.SENSOR_STATION_CELLS_SQL),
     (q.upsert_activity_window_sums, A.WINDOW_SUMS_SQL),
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
     (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),

@@ -13,6 +13,7 @@ from tests.conftest import data_root
 from zonelytics import queries as q
 from zonelytics.operators import activity_sql as A
 from zonelytics.operators import pollution_sql as P
+from zonelytics.plans import exposure_sql as E
 from zonelytics.plans import zones_sql as Z
 
 DATASETS = ["sf0.01", "odd"]
@@ -43,6 +44,9 @@ KEYED = [
     (q.station_substance_pivot, P.STATION_SUBSTANCE_PIVOT_SQL),
     (q.substance_daily_city_mean, P.SUBSTANCE_DAILY_CITY_MEAN_SQL),
     (q.ingest_sensor_legend, P.INGEST_LEGEND_SQL),
+    (q.undefined_zone_estimates, E.UNDEFINED_ZONE_ESTIMATES_SQL),
+    (q.zone_guideline_exceedances, E.ZONE_GUIDELINE_EXCEEDANCES_SQL),
+    (q.zone_pollution_exposure, E.ZONE_POLLUTION_EXPOSURE_SQL),
     (q.class_pollution_summary, Z.CLASS_POLLUTION_SUMMARY_SQL),
     (q.activity_pollution_correlation, Z.ACTIVITY_POLLUTION_CORRELATION_SQL),
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
 from zonelytics.plans import publish, zones
-from zonelytics.sources.sinks import read_parquet_table, write_parquet_table
+from zonelytics.sources.sinks import replace_table
 
 ACT_COLS = ("square_id int, time_interval bigint, country_code int, sms_in_activity float, sms_out_activity float, "
             "call_in_activity float, call_out_activity float, inet_traffic_activity float")
@@ -95,10 +95,10 @@ def test_rollup_sums_substances_and_lists_types_in_code_point_order(spark):
 
 def test_ties_at_the_cut_go_to_the_smaller_id_and_short_lists_stay_short(spark):
     rows = [(i, True, [float(i)], t, "x") for i, t in [(9, 5), (3, 5), (4, 9), (5, 8), (6, 7), (7, 6), (8, 5)]]
-    top = [r.square_id for r in zones.top_zones(fact(spark, rows), True, True, 5).collect()]
+    top = [r.square_id for r in zones.top_zones(zones.zone_rollup(fact(spark, rows)), True, True, 5).collect()]
     assert top == [4, 5, 6, 7, 3]
     few = fact(spark, [(i, False, [1.0], i, "x") for i in (1, 2, 3)])
-    assert [r.square_id for r in zones.top_zones(few, False, False, 5).collect()] == [1, 2, 3]
+    assert [r.square_id for r in zones.top_zones(zones.zone_rollup(few), False, False, 5).collect()] == [1, 2, 3]
 
 
 def test_undefined_rows_repeat_per_null_sensor_and_measured_cell_still_ranks(spark):
@@ -106,14 +106,14 @@ def test_undefined_rows_repeat_per_null_sensor_and_measured_cell_still_ranks(spa
                      (2, False, [2.0], None, None)])
     undefined = sorted(r.square_id for r in zones.undefined_zones(f).collect())
     assert undefined == [1, 1, 2]
-    assert [r.square_id for r in zones.top_zones(f, False, True, 5).collect()] == [1]
+    assert [r.square_id for r in zones.top_zones(zones.zone_rollup(f), False, True, 5).collect()] == [1]
 
 
 def test_second_write_replaces_the_first(spark):
     root = tempfile.mkdtemp()
-    write_parquet_table(spark.createDataFrame([(1,), (2,)], "square_id int"), root, "T")
-    write_parquet_table(spark.createDataFrame([(3,)], "square_id int"), root, "T")
-    assert [r.square_id for r in read_parquet_table(spark, root, "T").collect()] == [3]
+    replace_table(spark.createDataFrame([(1,), (2,)], "square_id int"), root, "T", "square_id int")
+    stored = replace_table(spark.createDataFrame([(3,)], "square_id int"), root, "T", "square_id int")
+    assert [r.square_id for r in stored.collect()] == [3]
 
 
 def test_contract_check_counts_overflow_duplicates_and_nulls(spark):

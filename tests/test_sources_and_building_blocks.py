@@ -1,5 +1,6 @@
 """File readers round-trip the tables; areas, rollups and settings behave as documented."""
 
+import json
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from tests.compare import _close, _norm
 from zonelytics.functions.geometry import quad_area, triangle_area
 from zonelytics.operators import activity as act
 from zonelytics.session import cluster_settings
+from zonelytics import queries as q
 from zonelytics.sources import readers as rd
 
 
@@ -39,9 +41,29 @@ def test_legend_and_readings_csv_round_trip(spark, odd_dir):
     legend.write.options(**keep).csv(os.path.join(tmp, "legend"))
     readings.write.options(**keep).csv(os.path.join(tmp, "readings"))
     assert_same(legend, rd.read_legend_csv(spark, os.path.join(tmp, "legend")))
-    back = rd.read_readings_csv(spark, os.path.join(tmp, "readings"))
-    # CSV cannot tell an empty string from NULL: compare with empties read as NULL.
-    assert_same(readings.withColumn("measurement", F.when(F.col("measurement") != "", F.col("measurement"))), back)
+    assert_same(readings, rd.read_readings_csv(spark, os.path.join(tmp, "readings")))
+
+
+def test_delimited_text_keeps_awkward_fields(spark):
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "part-0.csv"), "w", newline="") as f:
+        f.write('1,,""\n2," a, ""b"" ","two\nlines"\nx,\\ , 7 \n')  # made-up readings
+    rows = {tuple(r) for r in rd.read_readings_csv(spark, folder).collect()}
+    assert rows == {(1, None, ""), (2, ' a, "b" ', "two\nlines"), (None, "\\ ", " 7 ")}
+
+
+def test_jobs_read_raw_files_like_tables(spark, sf0001):
+    raw = tempfile.mkdtemp()
+    rd.activity(spark, sf0001).write.option("sep", "\t").csv(f"{raw}/cell_activity.tsv")
+    keep = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rd.legend(spark, sf0001).write.options(**keep).csv(f"{raw}/sensor_legend.csv")
+    rd.readings(spark, sf0001).write.options(**keep).csv(f"{raw}/sensor_readings.csv")
+    features = [{"id": r.feature_id, "properties": {"cellId": r.cell_id},
+                 "geometry": r.coordinates and {"type": r.geometry_type, "coordinates": r.coordinates}}
+                for r in rd.grid(spark, sf0001).collect()]
+    with open(f"{raw}/city_grid.geojson", "w") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f)
+    assert_same(q.zone_pollution_reports(spark, sf0001), q.zone_pollution_reports(spark, raw))
 
 
 def test_triangle_and_cell_areas(spark):

@@ -150,19 +150,21 @@ def test_month_totals_merge_keeps_largest_value_once(spark):
     assert got == {(1, 2019, 12): (10, 3), (2, 2018, 12): (7, 1)}
 
 
-def test_late_audit_counts_rows_behind_event_time(spark):
-    tmp = tempfile.mkdtemp()
-    base = 1575158400000  # 2019-12-01 00:00 UTC
+@pytest.mark.parametrize("files", [1, 3])
+def test_late_audit_counts_rows_behind_event_time(spark, files):
     hour = 3600000
-    cols = "square_id int, time_interval bigint, country_code int, sms_in_activity float, sms_out_activity float, call_in_activity float, call_out_activity float, inet_traffic_activity float"
-    on_time = [(1, base + i * hour, 39, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(30)]
-    late = [(1, base, 39, 1.0, None, None, None, None), (2, base + 2 * hour, 39, 1.0, None, None, None, None)]
-    spark.createDataFrame(on_time, cols).coalesce(1).write.parquet(os.path.join(tmp, "d0"))
-    spark.createDataFrame(late, cols).coalesce(1).write.parquet(os.path.join(tmp, "d1"))
-    src = gather([os.path.join(tmp, "d0"), os.path.join(tmp, "d1")], os.path.join(tmp, "src"))
-    out = {(r.square_id, str(r.day)): r.late_rows for r in
-           jobs.stream_late_activity_audit(spark, src, os.path.join(tmp, "out")).collect()}
-    assert out == {(1, "2019-12-01"): 1, (2, "2019-12-01"): 1}
+    base = 1575158400000  # 2019-12-01 00:00 UTC
+    deliveries = [(1, i, i + 1) for i in range(30)]  # cell, slot hour, delivery hour
+    deliveries += [(1, 0, 31), (2, 2, 32), (2, 25, 33)]  # the last one's window is still open
+    rows = [(n, base + at * hour, cell, base + slot * hour, 39) for n, (cell, slot, at) in enumerate(deliveries)]
+    tmp, parts, size = tempfile.mkdtemp(), [], -(-len(rows) // files)
+    for i in range(0, len(rows), size):
+        parts.append(f"{tmp}/d{i}")
+        spark.createDataFrame(rows[i:i + size][::-1], "arrival_id bigint, arrived_at bigint, square_id int, "
+                              "time_interval bigint, country_code int").coalesce(1).write.parquet(parts[-1])
+    out = jobs.stream_late_activity_audit(spark, gather(parts, f"{tmp}/src"), f"{tmp}/out").collect()
+    assert {(r.square_id, str(r.day)): (r.late_rows, r.max_hours_behind) for r in out} == {
+        (1, "2019-12-01"): (1, 29.0), (2, "2019-12-01"): (1, 27.0)}
 
 
 def _as_folders(spark, data_dir, *tables):

@@ -220,3 +220,14 @@ SELECT year, month, count(*) AS cells, count(*) FILTER (WHERE is_work_square) AS
        count(*) FILTER (WHERE is_work_square AND NOT prev) AS became_work,
        count(*) FILTER (WHERE NOT is_work_square AND prev) AS became_residential
 FROM p GROUP BY year, month"""
+
+# A row is late when its window closed an hour or more before the latest slot delivered earlier.
+LATE_ACTIVITY_SQL = """
+WITH p AS (
+  SELECT *, max(time_interval) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen,
+         (time_interval - 3600000) // 28800000 * 28800000 + 3600000 + 28800000 AS window_end
+  FROM activity_arrivals
+)
+SELECT square_id, CAST(epoch_ms(time_interval) AS DATE) AS day, count(*) AS late_rows,
+       max(seen - time_interval) / 3600000 AS max_hours_behind
+FROM p WHERE window_end <= seen - 3600000 GROUP BY ALL"""

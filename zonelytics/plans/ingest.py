@@ -36,6 +36,12 @@ def activity_reason():
     )
 
 
+def valid_activity(activity: DataFrame) -> DataFrame:
+    """The distinct valid rows of the feed, in its own columns."""
+    cols = [f.name for f in ACTIVITY_SCHEMA.fields]
+    return activity.select(*cols).where(activity_reason().isNull()).dropDuplicates(cols)
+
+
 def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid distinct rows with slot_start and day, invalid rows with their reason).
 
@@ -50,9 +56,7 @@ def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     day = F.to_date(F.timestamp_add("MILLISECOND", F.col("time_interval"),
                                     F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
     valid = (
-        flagged.where(F.col("reason").isNull())
-        .select(*cols)
-        .dropDuplicates(cols)
+        valid_activity(activity)
         .withColumn("day", day)
         .repartitionByRange("day", "square_id", "time_interval")
         .withColumn("slot_start", instant(F.col("time_interval")))

@@ -1,8 +1,7 @@
 """Publishing the zone reports and checking them against their table contracts.
 
-The fact table is written once to the cluster's shared checkpoint folder, so
-the five reports all read one consistent snapshot and a lost executor never
-forces the activity scan to rerun. Each report then replaces its table, in a
+The fact table is written first, so the five reports all read one consistent
+snapshot and a lost executor never forces the activity scan to rerun. Each report then replaces its table, in a
 fixed order.
 """
 
@@ -12,13 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelytics.plans.zones import (
+    RANKED_DDL,
     RANKED_REPORTS,
     REPORT_ORDER,
     UNDEFINED,
+    UNDEFINED_DDL,
     top_zones,
     undefined_zones,
+    zone_rollup,
 )
-from zonelytics.sources.sinks import read_parquet_table, write_jdbc_table, write_parquet_table
+from zonelytics.sources.sinks import replace_table, write_jdbc_table
 
 UNION_COLUMNS = (
     "report", "position", "square_id", "coordinates", "total_concentration", "sensors_count", "sensors_type",
@@ -27,7 +29,9 @@ UNION_COLUMNS = (
 
 def report_tables(fact: DataFrame, k: int = 5) -> dict[str, DataFrame]:
     """The five report frames, keyed by table name in publication order."""
-    out = {name: top_zones(fact, is_work, polluted, k) for name, is_work, polluted in RANKED_REPORTS}
+    # One row per measured cell: stored once, so the four rankings don't each roll the fact up.
+    rolled = zone_rollup(fact).checkpoint(eager=True)
+    out = {name: top_zones(rolled, is_work, polluted, k) for name, is_work, polluted in RANKED_REPORTS}
     out[UNDEFINED] = undefined_zones(fact)
     return {name: out[name] for name in REPORT_ORDER}
 
@@ -37,7 +41,7 @@ def publish(fact: DataFrame, out_dir: str | None = None, jdbc_url: str | None =
     """Write the five reports, each replacing its table, and return the stored tables.
 
     With ``jdbc_url`` the tables go to that database (``truncate`` keeps each
-    table's declared column types); otherwise to Parquet tables under ``out_dir``.
+    table's declared column types); otherwise to catalog tables under ``out_dir``.
     """
     spark = fact.sparkSession
     stored = {}
@@ -46,8 +50,7 @@ def publish(fact: DataFrame, out_dir: str | None = None, jdbc_url: str | None =
             write_jdbc_table(df, jdbc_url, name, jdbc_properties)
             stored[name] = spark.read.jdbc(jdbc_url, name, properties=jdbc_properties or {})
         else:
-            write_parquet_table(df, out_dir, name)
-            stored[name] = read_parquet_table(spark, out_dir, name)
+            stored[name] = replace_table(df, out_dir, name, UNDEFINED_DDL if name == UNDEFINED else RANKED_DDL)
     return stored
 
 
@@ -89,11 +92,6 @@ def reports_union(stored: dict[str, DataFrame], k: int = 5) -> DataFrame:
     return out
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def published_counts(stored: dict[str, DataFrame]) -> DataFrame:
     """One row per table: its name and how many rows it holds."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(n).alias("table_name"), "rows_written")

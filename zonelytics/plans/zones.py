@@ -28,6 +28,12 @@ RANKED_REPORTS = (
 )
 REPORT_ORDER = tuple(name for name, _, _ in RANKED_REPORTS) + (UNDEFINED,)
 
+# Declared columns of the stored tables.
+FACT_TABLE = "zone_sensor_fact"
+FACT_DDL = "square_id int, is_work_square boolean, coordinates array<float>, sum_measurement bigint, sensor_type string"
+RANKED_DDL = "square_id int, coordinates array<float>, total_concentration bigint, sensors_count bigint, sensors_type string"
+UNDEFINED_DDL = "square_id int, coordinates array<float>"
+
 FACT_COLUMNS = ("square_id", "is_work_square", "coordinates", "sum_measurement", "sensor_type")
 
 
@@ -102,13 +108,13 @@ def zone_rollup(fact: DataFrame) -> DataFrame:
 REPORT_COLUMNS = ("square_id", "coordinates", "total_concentration", "sensors_count", "sensors_type")
 
 
-def top_zones(fact: DataFrame, is_work: bool, polluted: bool, k: int = 5) -> DataFrame:
-    """The k most polluted (or cleanest) measured cells of one class; ties to the smaller id.
+def top_zones(rolled: DataFrame, is_work: bool, polluted: bool, k: int = 5) -> DataFrame:
+    """The k most polluted (or cleanest) cells of one class in a rollup; ties to the smaller id.
 
     ``orderBy(...).limit(k)`` plans as a distributed top-k: every partition keeps
     its own k best rows and only those meet in the final merge.
     """
-    rolled = zone_rollup(fact.where(F.col("is_work_square") == F.lit(is_work)))
+    rolled = rolled.where(F.col("is_work_square") == F.lit(is_work))
     total = F.desc("total_concentration") if polluted else F.asc("total_concentration")
     return rolled.orderBy(total, F.asc("square_id")).limit(k).select(*REPORT_COLUMNS)
 

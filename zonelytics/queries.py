@@ -15,9 +15,9 @@ from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
 from zonelytics.operators import quality, spatial
 from zonelytics.operators.graph import work_zone_districts as _districts
-from zonelytics.plans import analysis, ingest, publish as pub, zones
+from zonelytics.plans import analysis, exposure, ingest, publish as pub, zones
 from zonelytics.sources import readers as rd
-from zonelytics.sources.sinks import work_folder, write_parquet_table
+from zonelytics.sources.sinks import replace_table, work_folder
 
 DEFAULT_TZ = "UTC"
 DECEMBER = 12
@@ -269,43 +269,46 @@ def _fact_inputs(spark: SparkSession, data_dir: str, tz: str, month: int, totals
     return zones_, rd.grid(spark, data_dir), stats
 
 
-def _written(rows: DataFrame, table: str, out_dir: str | None) -> DataFrame:
-    """Replace the table ``<out_dir>/<table>`` with ``rows`` and return what it holds."""
-    spark = rows.sparkSession
-    root = out_dir or work_folder(spark, "reports")
-    write_parquet_table(rows, root, table)
-    return spark.read.schema(rows.schema).parquet(f"{root.rstrip('/')}/{table}")
-
-
 def zone_sensor_fact(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, month: int = DECEMBER,
                      out_dir: str | None = None) -> DataFrame:
     """Classified cells with corners and every sensor in the buffered cell, written as a table for the reports."""
-    return _written(zones.zone_sensor_fact(*_fact_inputs(spark, data_dir, tz, month)), "zone_sensor_fact", out_dir)
+    fact = zones.zone_sensor_fact(*_fact_inputs(spark, data_dir, tz, month))
+    return replace_table(fact, out_dir or work_folder(spark, "reports"), zones.FACT_TABLE, zones.FACT_DDL)
+
+
+def _top_zones(spark: SparkSession, data_dir: str, table: str, is_work: bool, polluted: bool, k: int,
+               out_dir: str | None) -> DataFrame:
+    """Write the fact table, rank one class of its cells, and write that report's table."""
+    out_dir = out_dir or work_folder(spark, "reports")
+    rolled = zones.zone_rollup(zone_sensor_fact(spark, data_dir, out_dir=out_dir))
+    return replace_table(zones.top_zones(rolled, is_work, polluted, k), out_dir, table, zones.RANKED_DDL)
 
 
 def top_polluted_work(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k work cells with the highest December concentration."""
-    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), True, True, k), "top_polluted_work", out_dir)
+    return _top_zones(spark, data_dir, zones.TOP_POLLUTED_WORK, True, True, k, out_dir)
 
 
 def top_polluted_residential(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k residential cells with the highest December concentration."""
-    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), False, True, k), "top_polluted_residential", out_dir)
+    return _top_zones(spark, data_dir, zones.TOP_POLLUTED_RESIDENTIAL, False, True, k, out_dir)
 
 
 def top_clean_residential(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k measured residential cells with the lowest December concentration."""
-    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), False, False, k), "top_clean_residential", out_dir)
+    return _top_zones(spark, data_dir, zones.TOP_CLEAN_RESIDENTIAL, False, False, k, out_dir)
 
 
 def top_clean_work(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """The k measured work cells with the lowest December concentration."""
-    return _written(zones.top_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir), True, False, k), "top_clean_work", out_dir)
+    return _top_zones(spark, data_dir, zones.TOP_CLEAN_WORK, True, False, k, out_dir)
 
 
 def undefined_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fact rows of classified, located cells without a December measurement."""
-    return _written(zones.undefined_zones(zone_sensor_fact(spark, data_dir, out_dir=out_dir)), "undefined_zones", out_dir)
+    out_dir = out_dir or work_folder(spark, "reports")
+    fact = zone_sensor_fact(spark, data_dir, out_dir=out_dir)
+    return replace_table(zones.undefined_zones(fact), out_dir, zones.UNDEFINED, zones.UNDEFINED_DDL)
 
 
 def zone_concentration_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,8 +373,8 @@ def monthly_zone_concentration(spark: SparkSession, data_dir: str, tz: str = DEF
 
 def _published(spark: SparkSession, data_dir: str, out_dir: str | None, jdbc_url: str | None,
                tz: str, month: int, k: int):
-    fact = pub.snapshot(zone_sensor_fact(spark, data_dir, tz, month))
-    out_dir = out_dir or (None if jdbc_url else work_folder(spark, "reports"))
+    out_dir = out_dir or work_folder(spark, "reports")
+    fact = zone_sensor_fact(spark, data_dir, tz, month, out_dir)
     return pub.publish(fact, out_dir=out_dir, jdbc_url=jdbc_url, k=k)
 
 
@@ -395,6 +398,30 @@ def report_contract_check(spark: SparkSession, data_dir: str, out_dir: str | Non
     return pub.contract_check(_published(spark, data_dir, out_dir, None, tz, month, k))
 
 
+def sensor_station_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many monitoring stations lie in each buffered grid cell, co-located sensors counted once."""
+    return exposure.station_cells(rd.grid(spark, data_dir), rd.legend(spark, data_dir))
+
+
+def undefined_zone_estimates(spark: SparkSession, data_dir: str, month: int = DECEMBER) -> DataFrame:
+    """December totals estimated for cells without a sensor, from all sensors weighted by distance."""
+    legend = rd.legend(spark, data_dir)
+    stats = pol.sensor_pollution_stats(legend, rd.readings(spark, data_dir), month)
+    return exposure.undefined_zone_estimates(rd.grid(spark, data_dir), legend, stats)
+
+
+def zone_guideline_exceedances(spark: SparkSession, data_dir: str, guidelines: dict | None = None) -> DataFrame:
+    """Days on which a zone's air exceeded the 24-hour health guideline, per substance."""
+    return exposure.guideline_exceedances(rd.grid(spark, data_dir), rd.legend(spark, data_dir), rd.readings(spark, data_dir),
+                                          guidelines or exposure.GUIDELINES)
+
+
+def zone_pollution_exposure(spark: SparkSession, data_dir: str, tz: str = "+01:00") -> DataFrame:
+    """Mean reading per zone weighted by the activity at the time, beside the plain mean."""
+    return exposure.pollution_exposure(rd.activity(spark, data_dir), rd.grid(spark, data_dir), rd.legend(spark, data_dir),
+                                       rd.readings(spark, data_dir), tz)
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_cell_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -455,6 +482,13 @@ def stream_sensor_december_totals(spark: SparkSession, data_dir: str, out_dir: s
                                        out_dir or work_folder(spark, "stream-december"), month)
 
 
+def stream_late_activity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Activity rows delivered after event time had closed their window, per cell and day."""
+    from zonelytics.streaming import jobs
+
+    return jobs.stream_late_activity_audit(spark, rd.stream_path(data_dir, rd.ARRIVALS), out_dir or work_folder(spark, "stream-audit"))
+
+
 def upsert_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 tz: str = DEFAULT_TZ) -> DataFrame:
     """Merge the activity table, as one delivery, into stored window sums; merging it again changes nothing."""

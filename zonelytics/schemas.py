@@ -32,6 +32,17 @@ ACTIVITY_SCHEMA = StructType(
     + [StructField(c, FloatType()) for c in ACTIVITY_CHANNELS]
 )
 
+# The collector's log of the activity feed: when each row was delivered.
+ARRIVALS_SCHEMA = StructType(
+    [
+        StructField("arrival_id", LongType()),
+        StructField("arrived_at", LongType()),
+        StructField("square_id", IntegerType()),
+        StructField("time_interval", LongType()),
+        StructField("country_code", IntegerType()),
+    ]
+)
+
 LEGEND_SCHEMA = StructType(
     [
         StructField("sensor_id", LongType()),

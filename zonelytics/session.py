@@ -34,4 +34,7 @@ def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming deduplication remembers every distinct row: on disk, not in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -2,12 +2,16 @@
 
 A report is replaced on every write, never appended to. Tables go either to a
 JDBC database (``truncate`` keeps the declared table and its column types) or
-to a folder of Parquet tables; both cast rows to the declared types first.
+to a database of the Spark catalog kept in a folder, whose tables are declared
+once and refilled.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -20,15 +24,22 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | Non
     )
 
 
-def write_parquet_table(df: DataFrame, root: str, table: str) -> str:
-    """Replace the Parquet table ``<root>/<table>`` and return its path."""
-    path = f"{root.rstrip('/')}/{table}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
+def replace_table(df: DataFrame, root: str, table: str, columns: str) -> DataFrame:
+    """Replace the rows of a catalog table and return the table.
 
-def read_parquet_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}")
+    The table lies in ``<root>/<table>`` and belongs to a database named after
+    ``root``. It is declared with ``columns`` when it is first written; later
+    writes keep those types and cast rows to them.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    database = f"zonelytics_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    location = root.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    name = f"{database}.{table}"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=f"{root}/{table}", source="parquet", schema=StructType.fromDDL(columns))
+    df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

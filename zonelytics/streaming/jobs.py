@@ -9,12 +9,14 @@ own partial instead of adding it twice, and no row is dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonelytics.functions.times import wall_clock
 from zonelytics.operators import activity as act
 from zonelytics.operators.pollution import legend_rows, with_strict_parse
-from zonelytics.schemas import ACTIVITY_SCHEMA, READINGS_SCHEMA
+from zonelytics.schemas import ACTIVITY_SCHEMA, ARRIVALS_SCHEMA, READINGS_SCHEMA
+from zonelytics.sources.readers import path_exists
 from zonelytics.streaming import merge
 
 
@@ -124,73 +126,81 @@ def stream_readings_dedup(spark: SparkSession, source_dir: str, out_dir: str,
 
 def stream_december_totals(spark: SparkSession, source_dir: str, legend: DataFrame, out_dir: str,
                            month: int = 12, name_glob: str | None = None) -> DataFrame:
-    """Keep per-sensor December totals over distinct reading rows from a readings stream.
+    """Keep per-sensor December totals over distinct rows from a readings stream.
 
-    Each batch stores its distinct month rows under its batch id; totals are
-    rebuilt from the union of those rows, so a copy arriving in any later batch
-    counts once.
+    Streaming deduplication lets each distinct row of the month through once, so
+    a batch adds only what is new: its sums per sensor, stored under its batch
+    id. The totals are the sums of those few rows; earlier readings are never
+    read again.
     """
     rows = _select(file_stream(spark, source_dir, READINGS_SCHEMA, name_glob), READINGS_SCHEMA)
+    new = with_strict_parse(rows).where(F.month("t") == month).dropDuplicates(["sensor_id", "time_instant", "measurement"])
     base = out_dir.rstrip("/")
-    sensors = legend_rows(legend).select("sensor_id")
 
     def apply(df: DataFrame, bid: int) -> None:
-        parsed = with_strict_parse(df.distinct()).where(F.month("t") == month)
-        parsed.select("sensor_id", "time_instant", "measurement", "v").write.mode("overwrite").parquet(
-            f"{base}/rows/batch={bid}"
-        )
-        s = df.sparkSession
-        distinct_rows = s.read.parquet(f"{base}/rows").select("sensor_id", "time_instant", "measurement", "v").distinct()
-        totals = distinct_rows.join(sensors, "sensor_id", "left_semi").groupBy("sensor_id").agg(
-            F.sum("v").cast("bigint").alias("sum_measurement")
-        )
-        # One complete version per batch: readers never see a half-replaced table.
-        totals.write.mode("overwrite").parquet(f"{base}/totals/batch={bid}")
+        df.groupBy("sensor_id").agg(F.sum("v").alias("sum_measurement")).write.mode("overwrite").parquet(f"{base}/totals/batch={bid}")
 
-    run_until_done(rows, f"{base}/_checkpoint", apply)
-    if not merge.path_exists(spark, f"{base}/totals"):
+    run_until_done(new, f"{base}/_checkpoint", apply)
+    if not path_exists(spark, f"{base}/totals"):
         return spark.createDataFrame([], "sensor_id bigint, sum_measurement bigint")
-    return latest_version(spark, f"{base}/totals").select("sensor_id", "sum_measurement")
+    return (
+        spark.read.parquet(f"{base}/totals").join(legend_rows(legend).select("sensor_id"), "sensor_id", "left_semi")
+        .groupBy("sensor_id").agg(F.sum("sum_measurement").cast("bigint").alias("sum_measurement"))
+    )
+
+
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+WINDOW_MS = 8 * HOUR_MS
+
+
+def progress_before(latest: DataFrame) -> DataFrame:
+    """For every delivery time, the latest slot of all rows delivered before it: (arrived_at, seen).
+
+    ``latest`` holds the latest slot per delivery time. The running maximum is
+    taken within each day, and over the days' maxima, so no task orders all.
+    """
+    latest = latest.groupBy("arrived_at").agg(F.max("latest").alias("latest")).withColumn(
+        "day", F.floor(F.col("arrived_at") / DAY_MS))
+    before = lambda w: F.max("latest").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    days = latest.groupBy("day").agg(F.max("latest").alias("latest"))
+    earlier = days.select("day", before(Window.orderBy("day")).alias("earlier"))  # one row per day
+    return (
+        latest.withColumn("today", before(Window.partitionBy("day").orderBy("arrived_at")))
+        .join(earlier, "day").select("arrived_at", F.greatest("today", "earlier").alias("seen"))
+    )
 
 
 def stream_late_activity_audit(spark: SparkSession, source_dir: str, out_dir: str,
                                allowed_delay_hours: int = 1, name_glob: str | None = None) -> DataFrame:
-    """Count activity rows arriving after the stream's event time closed their window.
-
-    Event-time progress before a batch is the latest slot seen in earlier
-    batches minus ``allowed_delay_hours``; a row is late when its 8-hour window
-    (UTC) ended at or before that point. Late rows are counted, not dropped.
-    Per-batch counts and progress are stored under the batch id, so replays
-    reproduce them exactly.
+    """Count activity rows delivered after the feed's event time had closed their window.
+
+    The stream reads the collector's log of deliveries. Event-time progress at a
+    delivery is the latest slot delivered earlier minus ``allowed_delay_hours``;
+    a row is late when its 8-hour window (from 01:00, 09:00 and 17:00 UTC) ended
+    at or before that point. Log files should appear in the order of delivery;
+    the order of rows inside them does not matter. Every batch stores its counts
+    under its batch id, so a replay reproduces them.
     """
-    rows = _select(file_stream(spark, source_dir, ACTIVITY_SCHEMA, name_glob), ACTIVITY_SCHEMA)
+    rows = _select(file_stream(spark, source_dir, ARRIVALS_SCHEMA, name_glob), ARRIVALS_SCHEMA)
     base = out_dir.rstrip("/")
-    delay_ms = allowed_delay_hours * 3600000
 
     def apply(df: DataFrame, bid: int) -> None:
-        s = df.sparkSession
-        if merge.path_exists(s, f"{base}/progress"):
-            earlier = s.read.parquet(f"{base}/progress").where(F.col("batch") < bid)
-            seen = earlier.agg(F.max("max_slot")).first()[0]
-        else:
-            seen = None
-        df = df.checkpoint(eager=True)
-        df.agg(F.max("time_interval").alias("max_slot")).write.mode("overwrite").parquet(
-            f"{base}/progress/batch={bid}"
-        )
-        window_end = (F.floor((F.col("time_interval") - 3600000) / 28800000) * 28800000 + 3600000 + 28800000)
-        if seen is None:
-            late = df.where(F.lit(False))
-        else:
-            late = df.where(window_end <= F.lit(seen - delay_ms))
-        late.groupBy("square_id", F.to_date(F.timestamp_millis("time_interval")).alias("day")).agg(
-            F.count(F.lit(1)).alias("late_rows"),
-            F.max(F.lit(seen) - F.col("time_interval")).alias("max_behind_ms"),
+        df.groupBy("arrived_at").agg(F.max("time_interval").alias("latest")).write.mode("overwrite").parquet(
+            f"{base}/progress/batch={bid}")
+        stored = df.sparkSession.read.parquet(f"{base}/progress").where(F.col("batch") <= bid)
+        slot, behind = F.col("time_interval"), F.col("seen") - F.col("time_interval")
+        window_end = F.floor((slot - HOUR_MS) / WINDOW_MS) * WINDOW_MS + HOUR_MS + WINDOW_MS
+        # Rows of one cell, slot and delivery share their verdict, so they are counted before they are joined.
+        counted = df.groupBy("square_id", "time_interval", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
+        late = counted.join(progress_before(stored), "arrived_at").where(
+            window_end <= F.col("seen") - allowed_delay_hours * HOUR_MS)
+        late.groupBy("square_id", F.to_date(wall_clock(slot)).alias("day")).agg(
+            F.sum("n").alias("late_rows"), F.max(behind).alias("behind_ms"),
         ).write.mode("overwrite").parquet(f"{base}/audit/batch={bid}")
 
     run_until_done(rows, f"{base}/_checkpoint", apply)
-    audit = spark.read.parquet(f"{base}/audit")
-    return audit.groupBy("square_id", "day").agg(
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-        (F.max("max_behind_ms") / 3600000.0).alias("max_hours_behind"),
-    )
+    if not path_exists(spark, f"{base}/audit"):
+        return spark.createDataFrame([], "square_id int, day date, late_rows bigint, max_hours_behind double")
+    return spark.read.parquet(f"{base}/audit").groupBy("square_id", "day").agg(
+        F.sum("late_rows").cast("bigint").alias("late_rows"), (F.max("behind_ms") / HOUR_MS).alias("max_hours_behind"))

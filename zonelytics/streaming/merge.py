@@ -27,13 +27,6 @@ def _root(path: str) -> str:
     return path.rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def content_id(delivery: DataFrame) -> str:
     """An id that equal deliveries share: their row count and the sum of their row hashes."""
     row = F.xxhash64(*delivery.columns).cast("decimal(38,0)")
