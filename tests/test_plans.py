@@ -1,8 +1,12 @@
 """Physical-plan properties the jobs rely on at scale, and invariance under repartitioning."""
 
+from pyspark.sql import functions as F
+
 from tests.compare import _close, _norm
 from zonelytics import queries as q
 from zonelytics.operators import activity as act
+from zonelytics.plans import ingest
+from zonelytics.schemas import LEGEND_SCHEMA
 from zonelytics.sources import readers as rd
 
 
@@ -72,3 +76,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     w1 = _rows(act.window_sums(activity.coalesce(1)))
     w2 = _rows(act.window_sums(activity.repartition(7, "country_code")))
     assert len(w1) == len(w2) and all(all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(w1, w2))
+
+
+def test_a_busy_month_is_written_by_many_tasks(spark, tmp_path):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    readings = spark.range(100_000, numPartitions=8).select(  # made-up readings of one month
+        (F.col("id") % 50).alias("sensor_id"), F.lit("2019/12/01 10:00").alias("time_instant"),
+        F.col("id").cast("string").alias("measurement"))
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        ingest.ingest_readings(readings, spark.createDataFrame([], LEGEND_SCHEMA), str(tmp_path))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(list((tmp_path / "readings" / "year=2019" / "month=12").glob("*.parquet"))) >= 4

@@ -47,9 +47,9 @@ def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Deduplication runs first as a hash aggregate, which collapses copies
     map-side, so even one row re-sent millions of times never piles up in one
-    task. The distinct rows are then range-partitioned on (day, cell, slot) for
-    the day-partitioned write: each task holds a contiguous run of days (few
-    files), and a busy cell's day still splits across tasks by slot.
+    task. The distinct rows are then rebalanced by day for the day-partitioned
+    write: adaptive execution joins small days and splits large ones by their
+    measured size, so files are few and no task writes a whole busy day.
     """
     cols = [f.name for f in ACTIVITY_SCHEMA.fields]
     flagged = activity.select(*cols).withColumn("reason", activity_reason())
@@ -58,7 +58,7 @@ def clean_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = (
         valid_activity(activity)
         .withColumn("day", day)
-        .repartitionByRange("day", "square_id", "time_interval")
+        .hint("rebalance", "day")
         .withColumn("slot_start", instant(F.col("time_interval")))
         .select(*cols, "slot_start", "day")
     )
@@ -117,10 +117,6 @@ def parse_readings(readings: DataFrame, legend: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-#: A month of readings is written by up to so many tasks, dealt by sensor.
-FILES_PER_MONTH = 16
-
-
 def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> DataFrame:
     """Write valid readings partitioned by year and month; quarantine rows that do not parse."""
     parsed = parse_readings(readings, legend)
@@ -131,7 +127,7 @@ def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> Dat
     valid = parsed.where(F.col("reason").isNull()).select(
         "sensor_id", "reading_time", "value",
         F.year("reading_time").alias("year"), F.month("reading_time").alias("month"),
-    ).repartition("year", "month", F.pmod(F.hash("sensor_id"), F.lit(FILES_PER_MONTH)))
+    ).hint("rebalance", "year", "month")
     (
         valid.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -19,7 +19,6 @@ from zonelytics.functions.times import wall_clock
 from zonelytics.schemas import ACTIVITY_CHANNELS
 
 PARTIALS = "partials"
-FILES_PER_DAY = 4
 TABLE = "table"
 
 
@@ -37,31 +36,31 @@ def content_id(delivery: DataFrame) -> str:
 def write_partial(partial: DataFrame, root: str, delivery_id: str) -> list:
     """Replace the partial aggregates of one delivery; return the days it touches.
 
-    The day list is a bounded collect: at most the number of days one
-    delivery spans.
+    Partials lie by day and then by delivery, so a later merge lists and reads
+    only the days it touches, however many deliveries came before. The day list
+    is a bounded collect: at most the number of days one delivery spans.
     """
-    partial = partial.checkpoint(eager=True)
-    path = f"{_root(root)}/{PARTIALS}/delivery={delivery_id}"
-    # A few files a day keep the log compact without one task writing a whole day or month.
-    spread = F.pmod(F.xxhash64(*partial.columns), F.lit(FILES_PER_DAY))
-    partial.repartition("day", spread).write.mode("overwrite").partitionBy("day").parquet(path)
+    partial = partial.where(F.col("day").isNotNull()).checkpoint(eager=True)
+    _write_by_day(partial.withColumn("delivery", F.lit(delivery_id)), f"{_root(root)}/{PARTIALS}", "delivery")
     return [r["day"] for r in partial.select("day").distinct().collect()]
 
 
+def _write_by_day(rows: DataFrame, path: str, *inner: str) -> None:
+    """Replace the partitions present in ``rows``; adaptive execution splits large days over tasks."""
+    (
+        rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", *inner).parquet(path)
+    )
+
+
 def read_partials(spark: SparkSession, root: str, days: list) -> DataFrame:
-    partials = spark.read.option("basePath", f"{_root(root)}/{PARTIALS}").parquet(f"{_root(root)}/{PARTIALS}")
-    return partials.where(F.col("day").isin(days))
+    base = f"{_root(root)}/{PARTIALS}"
+    return spark.read.option("basePath", base).parquet(*(f"{base}/day={day}" for day in days))
 
 
 def replace_days(table: DataFrame, root: str) -> None:
     """Overwrite the stored table's day partitions present in ``table``."""
-    (
-        table.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{_root(root)}/{TABLE}")
-    )
+    _write_by_day(table, f"{_root(root)}/{TABLE}")
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
