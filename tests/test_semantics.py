@@ -140,3 +140,11 @@ def test_exact_median_from_value_counts(spark):
     df = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (1, 10, 2), (2, 3, 3)], "k int, v int, w int")
     got = {r.k: r.median for r in pol.weighted_median(df, ["k"], "v", "w").collect()}
     assert got == {1: 6.0, 2: 3.0}
+
+
+def test_values_with_a_final_line_break_are_reported_as_failures(spark):
+    values = {"7": None, "7\n": "value_padded", " 7": "value_padded", "1.5": "value_decimal", "1.5\n": "value_other", "\n": "value_empty"}
+    rows = spark.createDataFrame([(i, "2019/12/01 10:00", v) for i, v in enumerate(values)],
+                                 "sensor_id bigint, time_instant string, measurement string")
+    found = {r.sensor_id: r.reason for r in pol.readings_parse_failures(rows).collect()}
+    assert found == {i: reason for i, reason in enumerate(values.values()) if reason}

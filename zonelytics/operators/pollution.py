@@ -16,6 +16,7 @@ from zonelytics.functions.labels import substance_key, unit_key
 from zonelytics.functions.parsing import (
     DAILY_PATTERN,
     HOURLY_FORMAT,
+    WHOLE_NUMBER_PATTERN,
     parse_any_time,
     parse_decimal_number,
     parse_hourly_time,
@@ -215,10 +216,10 @@ def parse_failure_reasons(readings: DataFrame) -> DataFrame:
     trimmed = strip_space(me)
     value_reason = (
         F.when(me.isNull(), F.lit("value_null"))
-        .when(parse_whole_number(me).isNotNull() | me.rlike(r"^-?[0-9]+$"), F.lit(None))
+        .when(parse_whole_number(me).isNotNull() | me.rlike(WHOLE_NUMBER_PATTERN), F.lit(None))
         .when(trimmed == "", F.lit("value_empty"))
-        .when(me.rlike(r"^-?[0-9]+\.[0-9]+$"), F.lit("value_decimal"))
-        .when(trimmed.rlike(r"^-?[0-9]+$"), F.lit("value_padded"))
+        .when(me.rlike(r"^-?[0-9]+\.[0-9]+\z"), F.lit("value_decimal"))
+        .when(trimmed.rlike(WHOLE_NUMBER_PATTERN), F.lit("value_padded"))
         .otherwise(F.lit("value_other"))
     )
     return readings.select("sensor_id", time_reason.alias("time_reason"), value_reason.alias("value_reason"))
