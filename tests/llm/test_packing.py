@@ -1,6 +1,6 @@
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -73,5 +73,23 @@ def test_neighbours_share_words():
     assert np.mean([len(m) for m in mates.values()]) < 2
 
 
+def test_related_documents_meet_across_the_whole_corpus(spark):
+    rng = random.Random(9)
+    subjects = [prose(rng, 30).split() for _ in range(40)]
+    often = [1 / (k + 1) for k in range(30)]  # a subject's first words come back most
+    texts = [" ".join(rng.choices(subjects[i % 40], often, k=40)) for i in range(800)]
+    mates = defaultdict(set)
+    for r in packing.pack(documents(spark, texts), window=512, shard_pieces=40).collect():
+        mates[r.sequence_id].add(r.doc_id % 40)
+    assert len({s >> 33 for s in mates}) > 10
+    assert np.mean([len(m) for m in mates.values()]) < 2.5
+
+
+def test_equal_documents_are_spread_over_shards(spark):
+    rows = packing.pack(documents(spark, ["the same few words"] * 2000), window=64, shard_pieces=100).collect()
+    sizes = Counter(r.sequence_id >> 33 for r in rows)
+    assert len(sizes) == 20 and max(sizes.values()) < 300
+
+
 def test_empty_table(spark):
     assert packing.pack(documents(spark, ["x"]).limit(0)).count() == 0

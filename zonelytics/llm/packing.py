@@ -3,10 +3,12 @@
 A document becomes its token ids and an end mark. Whole windows are cut off
 first; the pieces that are left, each shorter than a window, are packed by
 lexical retrieval: they are dealt into shards of about ``shard_pieces``, each
-with an inverted index of its token ids and BM25 weights. A seed piece asks its
-shard's index for unused neighbours, and they fill the seed's window in order
-of score. The last one is cut to fit, and its rest is the next seed, so only
-the last sequence of a shard can have padding.
+with an inverted index of its token ids and BM25 weights. Shards are ranges of
+a lexical signature, the two terms with the highest weights in a piece, so
+pieces on one subject meet wherever they are in the corpus. A seed piece asks
+its shard's index for unused neighbours, and they fill the seed's window in
+order of score. The last one is cut to fit, and its rest is the next seed, so
+only the last sequence of a shard can have padding.
 
 Document frequencies and the mean length cover all pieces of the corpus; they
 have one entry for each token of the vocabulary at most. Null texts count as
@@ -38,6 +40,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WIDTH = 4
 END = bytes(WIDTH)
 K1, B = 1.2, 0.75
+#: Pieces whose signatures are gathered for each shard, to set the shards' bounds.
+SAMPLES_PER_SHARD = 32
 
 
 class WordIds(dict):
@@ -131,6 +135,32 @@ def document_frequencies(pieces: DataFrame) -> pd.DataFrame:
     return pieces.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
 
 
+def bm25_weights(idf: np.ndarray, count: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return idf * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+
+
+def signature(piece: np.ndarray, idf: np.ndarray, mean_length: float) -> int:
+    """The two terms with the highest BM25 weights in ``piece``, the first one in the higher bits, and 15 bits left free."""
+    term, count = np.unique(piece, return_counts=True)
+    weight = bm25_weights(idf[term], count, len(piece), mean_length)
+    first = int(weight.argmax())
+    weight[first] = -1
+    return int(term[first]) << 39 | int(term[weight.argmax()]) << 15
+
+
+def with_signature(pieces: DataFrame, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """``pieces`` (columns row and ids among them) and their ``signature``; the row's hash orders equal ones."""
+    shared = pieces.sparkSession.sparkContext.broadcast(idf)
+
+    def sign(batches):
+        for batch in batches:
+            found = [signature(np.frombuffer(ids, "<u4"), shared.value, mean_length) for ids in batch.column("ids").to_pylist()]
+            yield batch.append_column("signature", pa.array(found, pa.int64()))
+
+    signed = pieces.mapInArrow(sign, T.StructType([*pieces.schema, T.StructField("signature", T.LongType())]))
+    return signed.withColumn("signature", F.col("signature") + F.pmod(F.xxhash64("row"), F.lit(1 << 15)))
+
+
 class Index:
     """Inverted index of one shard: for each token id the pieces that hold it and their BM25 weight."""
 
@@ -138,8 +168,7 @@ class Index:
         terms, counts = zip(*(np.unique(p, return_counts=True) for p in pieces))
         owner = np.repeat(np.arange(len(pieces)), [len(t) for t in terms])
         term, count = np.concatenate(terms), np.concatenate(counts)
-        norm = K1 * (1 - B + B * np.array([len(p) for p in pieces]) / mean_length)
-        weight = idf[term] * count * (K1 + 1) / (count + norm[owner])
+        weight = bm25_weights(idf[term], count, np.array([len(p) for p in pieces])[owner], mean_length)
         order = np.argsort(term, kind="stable")
         self.terms, self.size = terms, len(pieces)
         self.owner, self.weight = owner[order], weight[order]
@@ -204,7 +233,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int =
     numbered = pieces.withColumn("row", F.monotonically_increasing_id())
     whole = numbered.where(F.col("length") == window).select(
         *pieces.columns, (F.col("row") * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    short = pieces.where(F.col("length") < window)
+    short = numbered.where(F.col("length") < window)
     n, mean_length = short.agg(F.count("*"), F.avg("length")).first()
     if not n:
         return whole
@@ -212,6 +241,14 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int =
     idf = np.zeros(int(seen["token"].max()) + 1, np.float64)
     idf[seen["token"]] = np.log1p((n - seen["n"] + 0.5) / (seen["n"] + 0.5))
     shards = math.ceil(n / shard_pieces)
+    every = max(1, shard_pieces // SAMPLES_PER_SHARD)
+    sample = short.where(F.pmod(F.xxhash64("row", F.lit("sample")), F.lit(every)) == 0).select("row", "ids")
+    known = np.sort(with_signature(sample, idf, mean_length).select("signature").toPandas()["signature"].to_numpy())
+    bounds = known[np.arange(1, shards) * len(known) // shards]
+
+    @F.pandas_udf("long")
+    def shard(signatures: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, signatures.to_numpy(), "right"))
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row", ignore_index=True)
@@ -224,7 +261,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int =
             "sequence_id": 2 * ((int(group["shard"].iloc[0]) << 32) + sequence), "offset": offset})
 
     packed = (
-        numbered.where(F.col("length") < window).withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+        with_signature(short, idf, mean_length).withColumn("shard", shard("signature")).drop("signature")
         .groupBy("shard").applyInPandas(fill, whole.schema)
     )
     return whole.unionByName(packed)
