@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_texts, prose
 from zonelytics.llm import ngram_lm, packing
+from zonelytics.llm.queries import score_fluency
 
 
 def by_hand(texts, order, backoff=0.4):
@@ -38,5 +39,12 @@ def test_scores_equal_counting_by_hand(spark, order):
         assert (found[i].mean_log_score is None) == (n == 0)
 
 
+def test_fluency_sees_more_than_neighbouring_tokens(spark, tmp_path):
+    texts = ["red box opened", "old box closed"] * 5 + ["red box closed"]  # the last has only known pairs
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.log_score for r in score_fluency(spark, str(tmp_path)).collect()}
+    assert found[10] < min(found[0], found[1])
+
+
 def test_empty_table(spark):
     assert ngram_lm.score(documents(spark, ["x"]).limit(0)).count() == 0

@@ -85,8 +85,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language-model score of every document under bigram counts of the whole corpus."""
-    return ngram_lm.score(read_table(spark, data_dir, "documents"))
+    """Language-model score of every document under trigram counts of the whole corpus."""
+    return ngram_lm.score(read_table(spark, data_dir, "documents"), order=3)
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
