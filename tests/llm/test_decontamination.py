@@ -1,7 +1,10 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from tests.llm.corpus import documents, odd_texts, prose
-from zonelytics.llm.decontamination import drop_leaks, find_leaks
+from zonelytics.llm.decontamination import MASKS, drop_leaks, find_leaks
 
 
 def passages(spark, rng, n=6):
@@ -32,14 +35,25 @@ def test_finds_copies_with_replaced_words_and_leaves_clean_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(texts)) if i not in leaking]
 
 
-def test_any_three_replaced_of_sixteen_words_are_found():
-    from itertools import combinations
+@pytest.mark.parametrize("n", range(1, 17))
+def test_any_fifth_of_the_words_replaced_is_found(n):
+    masks = [mask for mask, most in MASKS.items() if n <= most]
+    for gone in combinations(range(n), n // 5):
+        assert any(not any(mask[g - at] == "1" for g in gone if 0 <= g - at < len(mask))
+                   for mask in masks for at in range(n - len(mask) + 1))
 
-    from zonelytics.llm.decontamination import MASKS
 
-    for gone in combinations(range(16), 3):
-        assert any(not any(mask[g - at] == "1" for g in gone if 0 <= g - at < len(mask))
-                   for mask in MASKS for at in range(16 - len(mask) + 1))
+def test_finds_short_items(spark):
+    rng = random.Random(13)
+    items = {n: prose(rng, n).split() for n in (3, 5, 7, 8, 10, 11, 15)}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    texts, want = [], set()
+    for n, words in items.items():
+        for gone in combinations(range(n), n // 5):
+            want.add((len(texts), n))
+            texts.append(f"{prose(rng, 20)} {' '.join('changed' if i in gone else w for i, w in enumerate(words))} {prose(rng, 20)}")
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
 
 
 def test_empty_tables(spark):

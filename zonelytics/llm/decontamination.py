@@ -2,16 +2,17 @@
 
 Texts become lower-cased words (runs of letters and digits). A seed is the hash
 of the words that a fixed mask selects from a short window; the positions that
-the mask leaves out may differ. The two masks together find every passage of 16
-words with at most three words replaced. Documents and benchmark items meet on
+the mask leaves out may differ. Two masks together find every passage of 16
+words with at most three words replaced; shorter items have further masks, so
+that each is found with up to a fifth of its words replaced. Documents and benchmark items meet on
 equal seeds; around each hit the aligned words are compared, and an overlap
 counts when some window of ``window`` words (or the whole item, if shorter)
 agrees in at least ``similarity`` of its words.
 
 Everything runs as built-in Spark expressions. The benchmark's seeds go to the
 executors in blocks of a fixed number of rows, however large the benchmark is.
-Benchmark items shorter than the shortest mask have no seed and match nothing;
-null and empty texts match nothing.
+Null and empty texts match nothing. An item of one to four words matches every
+exact copy, common phrases included.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from zonelytics.llm.shared import broadcast_if_small, stored
 
-#: Word positions that count, 1, or are ignored, 0.
-MASKS = ("11100010011", "11010111")
-SHORTEST = min(map(len, MASKS))
+#: Word positions that count, 1, or are ignored, 0, with the words of the longest item that needs the mask.
+MASKS = {
+    "11100010011": math.inf, "11010111": math.inf, "111011": 15, "1100111": 14, "11111": 14,
+    "1111": 9, "11011": 7, "10111": 5, "11101": 5, "111": 3, "11": 2, "1": 1,
+}
 SEEDS_PER_BLOCK = 500_000
 
 
@@ -34,14 +37,25 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: DataFrame, *keep: str) -> DataFrame:
-    """Every seed of column ``words``: (*keep, words, at, seed); the mask is part of the hash."""
-    at = words.where(F.size("words") >= SHORTEST).select(
-        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHORTEST)).alias("at"))
+def _needed_masks(items: DataFrame) -> dict[str, float]:
+    """The masks that ``items`` need by their lengths; texts are not searched for the others."""
+    longest = max(n for n in MASKS.values() if n < math.inf)
+    lengths = [r[0] for r in items.select(F.size("words")).where(F.size("words") <= longest).distinct().collect()]
+    return {mask: most for mask, most in MASKS.items() if most == math.inf or any(len(mask) <= n <= most for n in lengths)}
+
+
+def _seeds(words: DataFrame, masks: dict[str, float], *keep: str) -> DataFrame:
+    """Every seed of column ``words``: (*keep, words, at, seed); the mask is part of the hash.
+
+    A mask is left out for rows of more words than its number in ``masks``.
+    """
+    shortest = min(map(len, masks))
+    at = words.where(F.size("words") >= shortest).select(
+        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)).alias("at"))
     by_mask = [
-        F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(
+        F.when((F.col("at") + len(mask) <= F.size("words")) & (F.size("words") <= F.lit(most)), F.xxhash64(
             F.lit(n), *(F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1")))
-        for n, mask in enumerate(MASKS)
+        for n, (mask, most) in enumerate(masks.items())
     ]
     return at.select(*keep, "words", "at", F.explode(F.array(*by_mask)).alias("seed")).where(F.col("seed").isNotNull())
 
@@ -52,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     items = stored(
         benchmark.where(F.col(item).isNotNull())
         .select(F.col(item).alias("_item"), word_hashes(F.col(item_text)).alias("words")).distinct(), "benchmark-words")
-    seeds = stored(_seeds(items, "_item").select("seed", "_item", F.col("at").alias("item_at")).distinct(), "benchmark-seeds")
+    masks = _needed_masks(items)
+    seeds = stored(_seeds(items, masks, "_item").select("seed", "_item", F.col("at").alias("item_at")).distinct(), "benchmark-seeds")
     blocks = max(1, math.ceil(seeds.count() / SEEDS_PER_BLOCK))
     if blocks > 1:
         seeds = seeds.withColumn("block", F.pmod(F.hash("seed", "_item", "item_at"), F.lit(blocks)))
@@ -63,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     for block in range(blocks):
         part = seeds.where(F.col("block") == block).drop("block") if blocks > 1 else seeds
         # Words from ``window`` before the hit to ``window`` after it; ``lack`` words are missing at the text's start.
-        hits = _seeds(rows, *owner).join(F.broadcast(part), "seed").select(
+        hits = _seeds(rows, dict.fromkeys(masks, math.inf), *owner).join(F.broadcast(part), "seed").select(
             *owner, "_item", "item_at", F.greatest(F.lit(window) - F.col("at"), F.lit(0)).alias("lack"),
             F.slice("words", F.greatest(F.col("at") - window, F.lit(0)) + 1, 2 * window).alias("near"))
         found = hits if found is None else found.unionByName(hits)
