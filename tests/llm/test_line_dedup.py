@@ -54,5 +54,11 @@ def test_runs_merge_into_levels_and_keep_all_counts(spark):
     assert [r["last"] for r in runs.shared(5).collect()] == [8]
 
 
+def test_a_repeated_document_counts_once(spark):
+    line = "a line that two documents hold"
+    docs = documents(spark, [line, line]).unionByName(documents(spark, [line]))  # document 0 twice
+    assert [r[3] for r in result(docs)] == [0, 0, 0]
+
+
 def test_empty_table(spark):
     assert drop_shared_lines(documents(spark, ["x"]).limit(0)).count() == 0

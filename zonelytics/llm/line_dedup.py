@@ -65,8 +65,11 @@ class LineRuns:
         return stored(merged.sortWithinPartitions("line"), "line-run")
 
     def add(self, lines: DataFrame, level: int = 0) -> None:
-        """Add the lines of new documents (columns doc, line) as a run; merge levels that are full."""
-        self._place(self._run(lines.select("line", F.lit(1).cast("long").alias("docs"), F.col("doc").alias("last"))), 0)
+        """Add the lines of new documents (columns doc, line) as a run; merge levels that are full.
+
+        Repeated rows count once; all rows of a document must come in one call.
+        """
+        self._place(self._run(lines.select("doc", "line").distinct().select("line", F.lit(1).cast("long").alias("docs"), F.col("doc").alias("last"))), 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
