@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.llm import (
+    byte_bpe,
     decontamination,
     embeddings,
+    filter_audit,
     language,
     line_dedup,
     ngram_lm,
@@ -16,6 +20,7 @@ from zonelytics.llm import (
     secrets,
     sharding,
     simhash,
+    whitening,
 )
 from zonelytics.sources.readers import read_table
 
@@ -92,3 +97,28 @@ def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of near duplicates of every embedding, compared within its label."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's value on the first four principal components, scaled to a variance of one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model, error = whitening.fit(vectors)
+    explained = [float(e) for e in model.explained] if model else []
+    placed = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                         "deviation", "whitened", F.get(F.lit(explained).cast("array<double>"), "at").alias("explained"),
+                         F.lit(error).alias("identity_error"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at every step of every order, for each source."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the bytes they decode to."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "ids")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
