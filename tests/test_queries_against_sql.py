@@ -6,7 +6,9 @@ from tests.compare import assert_same_rows, duck
 from zonelytics import queries as q
 from zonelytics.operators import activity_sql as A
 from zonelytics.operators import pollution_sql as P
+from zonelytics.plans import crowds_sql as C
 from zonelytics.plans import exposure_sql as E
+from zonelytics.plans import subtotals_sql as S
 from zonelytics.plans import zones_sql as Z
 
 CASES = [
@@ -72,6 +74,9 @@ CASES = [
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
     (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),
     (q.zone_class_transitions, A.ZONE_CLASS_TRANSITIONS_SQL),
+    (q.activity_subtotals, S.ACTIVITY_SUBTOTALS_SQL),
+    (q.readings_with_latest_activity, C.READINGS_WITH_LATEST_ACTIVITY_SQL),
+    (q.activity_during_outages, C.ACTIVITY_DURING_OUTAGES_SQL),
 ]
 
 

@@ -40,3 +40,10 @@ def local_date(epoch_ms: Column, tz: str = "UTC") -> Column:
 def is_weekend(date_col: Column) -> Column:
     """True on Saturday and Sunday (``dayofweek`` numbers Sunday 1, Saturday 7)."""
     return F.dayofweek(date_col).isin(1, 7)
+
+
+def epoch_ms(wall: Column, tz: str = "UTC") -> Column:
+    """The epoch-millisecond instant of a wall-clock time (TIMESTAMP_NTZ) in ``tz``, to the second."""
+    utc = wall if is_utc(tz) else F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)
+    days = F.datediff(F.to_date(utc), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return (days * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)) * 1000

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
-from zonelytics.operators import quality, spatial
+from zonelytics.operators import levels, quality, spatial
 from zonelytics.operators.graph import work_zone_districts as _districts
-from zonelytics.plans import analysis, exposure, ingest, publish as pub, zones
+from zonelytics.plans import analysis, crowds, exposure, ingest, publish as pub, subtotals, zones
 from zonelytics.sources import readers as rd
 from zonelytics.sources.sinks import replace_table, work_folder
 
@@ -150,6 +150,25 @@ def work_zone_districts(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ
     return _districts(act.classify_zones(rd.activity(spark, data_dir), tz))
 
 
+def activity_subtotals(spark: SparkSession, data_dir: str, home: int = 39, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Activity by work district, day type and origin of the SIMs, with all subtotals."""
+    activity = rd.activity(spark, data_dir)
+    return subtotals.activity_subtotals(ingest.valid_activity(activity), _districts(act.classify_zones(activity, tz)), home)
+
+
+def activity_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of days on which a cell's activity kept one level, with the shift from the period before."""
+    return levels.level_shifts(ingest.valid_activity(rd.activity(spark, data_dir)))
+
+
+def cell_load_percentiles(spark: SparkSession, data_dir: str, periods: list | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Typical and peak slot load of each cell per period, from daily summaries stored under ``out_dir``."""
+    path = f"{(out_dir or work_folder(spark, 'loads')).rstrip('/')}/load_summaries"
+    stored = levels.store_load_summaries(ingest.valid_activity(rd.activity(spark, data_dir)), path)
+    return levels.load_percentiles(stored, periods)
+
+
 # ---------------------------------------------------------------- sensors
 
 def sensor_pollution_stats(spark: SparkSession, data_dir: str, month: int = DECEMBER) -> DataFrame:
@@ -422,6 +441,18 @@ def zone_pollution_exposure(spark: SparkSession, data_dir: str, tz: str = "+01:0
                                        rd.readings(spark, data_dir), tz)
 
 
+def readings_with_latest_activity(spark: SparkSession, data_dir: str, tz: str = "+01:00") -> DataFrame:
+    """Each hourly reading beside the latest activity of its zone at that moment."""
+    return crowds.readings_with_latest_activity(rd.activity(spark, data_dir), rd.grid(spark, data_dir),
+                                                rd.legend(spark, data_dir), rd.readings(spark, data_dir), tz)
+
+
+def activity_during_outages(spark: SparkSession, data_dir: str, tz: str = "+01:00") -> DataFrame:
+    """Runs of activity in a zone that fall into an outage of its sensor."""
+    return crowds.activity_during_outages(rd.activity(spark, data_dir), rd.grid(spark, data_dir),
+                                          rd.legend(spark, data_dir), rd.readings(spark, data_dir), tz)
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_cell_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
