@@ -10,6 +10,7 @@ from zonelytics.plans import crowds_sql as C
 from zonelytics.plans import exposure_sql as E
 from zonelytics.plans import subtotals_sql as S
 from zonelytics.plans import zones_sql as Z
+from zonelytics.streaming import watch_sql as W
 
 CASES = [
     (q.activity_window_sums, A.WINDOW_SUMS_SQL),
@@ -74,6 +75,8 @@ CASES = [
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
     (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),
     (q.zone_class_transitions, A.ZONE_CLASS_TRANSITIONS_SQL),
+    (q.stream_silent_cells, W.SILENT_CELLS_SQL),
+    (q.stream_activity_delivery_times, W.DELIVERY_TIMES_SQL),
     (q.activity_subtotals, S.ACTIVITY_SUBTOTALS_SQL),
     (q.readings_with_latest_activity, C.READINGS_WITH_LATEST_ACTIVITY_SQL),
     (q.activity_during_outages, C.ACTIVITY_DURING_OUTAGES_SQL),

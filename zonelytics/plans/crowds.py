@@ -14,6 +14,8 @@ from zonelytics.plans.exposure import sensor_matches
 from zonelytics.plans.ingest import valid_activity
 
 MINUTE_MS = 60_000
+#: Cell ids that may be sent to every task, 4 bytes each.
+SENT_CELLS = 1_000_000
 
 
 def hourly_readings(readings: DataFrame, legend: DataFrame) -> DataFrame:
@@ -23,8 +25,13 @@ def hourly_readings(readings: DataFrame, legend: DataFrame) -> DataFrame:
 
 
 def _of_cells(activity: DataFrame, matches: DataFrame) -> DataFrame:
-    """Activity rows of the cells in ``matches``: few cells have a sensor, so the rest leaves in the scan."""
-    return activity.join(matches.select(F.col("square_id").cast("int").alias("square_id")).distinct(), "square_id", "left_semi")
+    """Activity rows of the cells in ``matches``.
+
+    Few cells have a sensor. Their ids are sent to the scan where they are no more
+    than a large grid has, so that other rows are never shuffled.
+    """
+    cells = matches.select(F.col("square_id").cast("int").alias("square_id")).distinct().checkpoint(eager=True)
+    return activity.join(F.broadcast(cells) if cells.count() <= SENT_CELLS else cells, "square_id", "left_semi")
 
 
 def readings_with_latest_activity(activity: DataFrame, grid: DataFrame, legend: DataFrame, readings: DataFrame,
@@ -37,8 +44,10 @@ def readings_with_latest_activity(activity: DataFrame, grid: DataFrame, legend:
     matches = sensor_matches(grid, legend).checkpoint(eager=True)
     slots = valid_activity(_of_cells(activity, matches)).groupBy(
         F.col("square_id").cast("bigint").alias("square_id"), F.col("time_interval").alias("slot")
-    ).agg(F.sum(row_activity()).alias("slot_activity"))
-    read = hourly_readings(readings, legend).join(matches, "sensor_id").withColumn("read_at", epoch_ms(F.col("reading_time"), tz))
+    ).agg(F.sum(row_activity()).alias("slot_activity")).checkpoint(eager=True)
+    read = hourly_readings(readings, legend).join(matches, "sensor_id").withColumn(
+        "read_at", epoch_ms(F.col("reading_time"), tz)).checkpoint(eager=True)
+    # Both feeds are read once and reduced to what the join needs, which it then reads twice.
     return asof_join(read, slots, ["square_id"], "read_at", "slot").select(
         "sensor_id", "reading_time", "value", "square_id", F.timestamp_millis("slot").alias("slot_start"), "slot_activity")
 
@@ -58,10 +67,10 @@ def activity_during_outages(activity: DataFrame, grid: DataFrame, legend: DataFr
                             tz: str = "+01:00") -> DataFrame:
     """Every run of activity in a cell that overlaps an outage of one of its sensors, and for how long."""
     matches = sensor_matches(grid, legend).checkpoint(eager=True)
-    outages = sensor_outages(readings, legend, tz).join(matches, "sensor_id")
+    outages = sensor_outages(readings, legend, tz).join(matches, "sensor_id").checkpoint(eager=True)
     runs = sessions(_of_cells(activity, matches)).select(
         F.col("square_id").cast("bigint").alias("square_id"), "session_start",
-        F.unix_millis("session_start").alias("run_from"), F.unix_millis("session_end").alias("run_to"))
+        F.unix_millis("session_start").alias("run_from"), F.unix_millis("session_end").alias("run_to")).checkpoint(eager=True)
     shared = F.least("outage_to", "run_to") - F.greatest("outage_from", "run_from")
     return overlap_join(outages, runs, ["square_id"], ("outage_from", "outage_to"), ("run_from", "run_to")).select(
         "sensor_id", "square_id", F.timestamp_millis("outage_from").alias("outage_start"), "session_start",

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from zonelytics.functions.parsing import parse_decimal_number, parse_time_by_format
 from zonelytics.functions.times import instant
@@ -77,9 +78,9 @@ def ingest_activity(activity: DataFrame, out_dir: str) -> DataFrame:
     )
     invalid.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/activity_quarantine")
     spark = activity.sparkSession
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in ACTIVITY_SCHEMA.fields],
-                         F.col("slot_start").cast("timestamp"), F.col("day").cast("date"))
+    # A folder without valid rows has no files to take the columns from.
+    return spark.read.schema(StructType([*ACTIVITY_SCHEMA.fields, StructField("slot_start", TimestampType()),
+                                         StructField("day", DateType())])).parquet(path)
 
 
 def legend_reason():
@@ -101,8 +102,12 @@ def ingest_legend(legend: DataFrame, out_dir: str) -> DataFrame:
 
 def parse_readings(readings: DataFrame, legend: DataFrame) -> DataFrame:
     """Distinct raw readings with reading_time, value and the quarantine reason (NULL when valid)."""
+    return with_parsed_reading(readings.select("sensor_id", "time_instant", "measurement").distinct(), legend)
+
+
+def with_parsed_reading(rows: DataFrame, legend: DataFrame) -> DataFrame:
+    """Raw readings, of a table or a stream, with reading_time, value and the quarantine reason (NULL when valid)."""
     formats = legend_rows(legend).select("sensor_id", "time_instant_format")
-    rows = readings.select("sensor_id", "time_instant", "measurement").distinct()
     parsed = rows.join(formats, "sensor_id", "left").withColumns(
         {
             "reading_time": parse_time_by_format(F.col("time_instant"), F.col("time_instant_format")),
@@ -134,8 +139,5 @@ def ingest_readings(readings: DataFrame, legend: DataFrame, out_dir: str) -> Dat
         .partitionBy("year", "month")
         .parquet(f"{root}/readings")
     )
-    stored = readings.sparkSession.read.parquet(f"{root}/readings")
-    return stored.select(
-        F.col("sensor_id").cast("bigint"), F.col("reading_time").cast("timestamp_ntz"),
-        F.col("value").cast("double"), F.col("year").cast("int"), F.col("month").cast("int"),
-    )
+    return readings.sparkSession.read.schema(
+        "sensor_id bigint, reading_time timestamp_ntz, value double, year int, month int").parquet(f"{root}/readings")

@@ -520,6 +520,31 @@ def stream_late_activity_audit(spark: SparkSession, data_dir: str, out_dir: str
     return jobs.stream_late_activity_audit(spark, rd.stream_path(data_dir, rd.ARRIVALS), out_dir or work_folder(spark, "stream-audit"))
 
 
+def stream_silent_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        min_silence_hours: float = 6) -> DataFrame:
+    """A log of the times when a cell had no activity for hours, kept while the feed streams in."""
+    from zonelytics.streaming import watch
+
+    return watch.stream_silent_cells(spark, rd.stream_path(data_dir, rd.ACTIVITY), out_dir or work_folder(spark, "stream-silent"),
+                                     min_silence_hours)
+
+
+def stream_activity_delivery_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct activity row with when and how often it was delivered, matched while both feeds stream in."""
+    from zonelytics.streaming import watch
+
+    return watch.stream_delivery_times(spark, rd.stream_path(data_dir, rd.ACTIVITY), rd.stream_path(data_dir, rd.ARRIVALS),
+                                       out_dir or work_folder(spark, "stream-delivered"))
+
+
+def stream_sensor_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alarms for sensors whose level drifts, raised and corrected while readings stream in."""
+    from zonelytics.streaming import watch
+
+    return watch.stream_sensor_drift(spark, rd.stream_path(data_dir, rd.READINGS), rd.legend(spark, data_dir),
+                                     out_dir or work_folder(spark, "stream-drift"))
+
+
 def upsert_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 tz: str = DEFAULT_TZ) -> DataFrame:
     """Merge the activity table, as one delivery, into stored window sums; merging it again changes nothing."""

@@ -9,6 +9,8 @@ own partial instead of adding it twice, and no row is dropped for being late.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,20 +93,21 @@ def stream_zone_labels(spark: SparkSession, source_dir: str, out_dir: str, tz: s
 
 def current_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete label version in ``folder`` (one sub-folder per batch id)."""
-    return latest_version(spark, folder).select("square_id", "is_work_square")
-
-
-def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The table in the ``batch=<id>`` sub-folder of ``folder`` with the largest id."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("batch=")
-    ]
-    return spark.read.parquet(f"{folder.rstrip('/')}/batch={max(batches)}")
+    return latest_version(spark, folder, "square_id int, is_work_square boolean")
+
+
+def latest_version(spark: SparkSession, folder: str, columns: str, before: float = math.inf) -> DataFrame:
+    """The table in the ``batch=<id>`` sub-folder of ``folder`` with the largest id below ``before``, or an empty one."""
+    ids = []
+    if path_exists(spark, folder):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = (status.getPath().getName() for status in found if status.isDirectory())
+        ids = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+    ids = [i for i in ids if i < before]
+    if not ids:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{folder.rstrip('/')}/batch={max(ids)}")
 
 
 def stream_readings_dedup(spark: SparkSession, source_dir: str, out_dir: str,

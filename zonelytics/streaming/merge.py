@@ -17,10 +17,16 @@ from zonelytics.operators.activity import SHORT_NAMES, SUM_COLUMNS, WORK_START_H
 from zonelytics.operators.activity import window_sums as _window_sums
 from zonelytics.functions.times import wall_clock
 from zonelytics.schemas import ACTIVITY_CHANNELS
+from zonelytics.sources.readers import path_exists
 
 PARTIALS = "partials"
 TABLE = "table"
 
+WINDOW_COLUMNS = "square_id int, window_start timestamp_ntz, window_end timestamp_ntz, " + "".join(
+    f"{s} double, " for s in SUM_COLUMNS) + "total_activity double, is_working_time boolean, day date"
+DAILY_COLUMNS = "square_id int, " + "".join(f"{s} double, " for s in SHORT_NAMES) + "rows bigint, countries bigint, day date"
+MONTH_COLUMNS = "sensor_id bigint, total bigint, readings bigint, day date"
+
 
 def _root(path: str) -> str:
     return path.rstrip("/")
@@ -63,8 +69,10 @@ def replace_days(table: DataFrame, root: str) -> None:
     _write_by_day(table, f"{_root(root)}/{TABLE}")
 
 
-def read_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{_root(root)}/{TABLE}")
+def read_table(spark: SparkSession, root: str, columns: str) -> DataFrame:
+    """The stored table, which is empty before a delivery with rows."""
+    path = f"{_root(root)}/{TABLE}"
+    return spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)
 
 
 # ------------------------------------------------------------ window sums
@@ -100,10 +108,7 @@ def merge_activity_windows(activity: DataFrame, delivery_id: str, root: str, tz:
 
 def stored_window_sums(spark: SparkSession, root: str) -> DataFrame:
     """The stored window table in the batch column layout."""
-    return read_table(spark, root).select(
-        "square_id", F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"),
-        *SUM_COLUMNS, "total_activity", "is_working_time",
-    )
+    return read_table(spark, root, WINDOW_COLUMNS).drop("day")
 
 
 # ------------------------------------------------------------ daily activity
@@ -138,9 +143,7 @@ def merge_daily_activity(activity: DataFrame, delivery_id: str, root: str, tz: s
 
 
 def stored_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root).select(
-        "square_id", F.col("day").cast("date"), *SHORT_NAMES, "rows", "countries"
-    )
+    return read_table(spark, root, DAILY_COLUMNS).select("square_id", "day", *SHORT_NAMES, "rows", "countries")
 
 
 # ------------------------------------------------------------ monthly reading totals
@@ -172,7 +175,6 @@ def merge_sensor_months(readings: DataFrame, delivery_id: str, root: str) -> Non
 
 
 def stored_sensor_months(spark: SparkSession, root: str) -> DataFrame:
-    t = read_table(spark, root)
-    return t.select(
+    return read_table(spark, root, MONTH_COLUMNS).select(
         "sensor_id", F.year("day").alias("year"), F.month("day").alias("month"), "total", "readings"
     )
