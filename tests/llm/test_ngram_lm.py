@@ -11,8 +11,8 @@ from zonelytics.llm.queries import score_fluency
 
 
 def by_hand(texts, order, backoff=0.4):
-    words = packing._words(packing.read_ranks())
-    tokens = [array("I", packing.encode(t or "", words)).tolist() for t in texts]
+    encoding = packing.vocabulary(packing.read_ranks())
+    tokens = [array("I", packing.encode(t or "", encoding)).tolist() for t in texts]
     counts = Counter(tuple(t[i:i + n]) for t in tokens for n in range(1, order + 1) for i in range(len(t) - n + 1))
     total = sum(map(len, tokens))
 

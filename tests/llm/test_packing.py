@@ -12,18 +12,16 @@ from zonelytics.llm import packing
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_word_by_word_encoding_equals_the_tokenizer(tokenizer):
-    words = packing._words(packing.read_ranks())
+def test_encoding_equals_the_tokenizer(tokenizer):
+    encoding = packing.vocabulary(packing.read_ranks())
     rng = random.Random(1)
     signs = ["a", "Bc", " ", " ", "  ", "\n", "\t", "'s", "'", "12", "é", " ", "漢", "!", "—", "\r\n", "<|endoftext|>", " "]
     for _ in range(3000):
         text = "".join(rng.choices(signs, k=rng.randint(0, 12)))
-        assert np.frombuffer(packing.encode(text, words), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(packing.encode(text, encoding), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def check_packing(rows, texts, tokenizer, window):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelytics.llm.packing import _words, encode, read_ranks
+from zonelytics.llm.packing import encode, read_ranks, vocabulary
 from zonelytics.llm.shared import broadcast_if_small, stored
 
 #: Scores of a table sent to every executor: a hash and a number each, about 100 MB in memory.
@@ -27,14 +27,14 @@ TABLE_ROWS = 2_000_000
 
 def token_table(docs: DataFrame, key: str, text: str, tokenizer_dir: str | None) -> DataFrame:
     """(doc, tokens) of every document; null texts have no tokens."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
     def tokenise(batches):
-        words = _words(vocabulary.value)
+        encoding = vocabulary(ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                tokens = [np.frombuffer(encode(t or "", words), np.int32) for t in part.column(1).to_pylist()]
+                tokens = [np.frombuffer(encode(t or "", encoding), np.int32) for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(tokens))], ["doc", "tokens"])

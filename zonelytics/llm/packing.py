@@ -22,8 +22,6 @@ import math
 import os
 from array import array
 from functools import lru_cache
-from itertools import repeat
-from operator import getitem
 
 import numpy as np
 import pandas as pd
@@ -33,9 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonelytics.llm.byte_bpe import SPLIT, parts
 from zonelytics.llm.shared import stored
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's special token, with the id after the last rank.
+MARK = "<|endoftext|>"
 #: Bytes of a token id; the end mark is id 0.
 WIDTH = 4
 END = bytes(WIDTH)
@@ -44,44 +44,20 @@ K1, B = 1.2, 0.75
 SAMPLES_PER_SHARD = 32
 
 
-class WordIds(dict):
-    """Token ids, as bytes, of a word with the space before it.
-
-    Holds up to ``limit`` words and as many from before it was last full, so
-    words that keep coming back are encoded once and memory stays bounded.
-    """
-
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 250_000):
-        self.encoding, self.limit, self.older = encoding, limit, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
-        if len(word) < 40:
-            if len(self) >= self.limit:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 @lru_cache(1)
-def _words(ranks: bytes) -> WordIds:
+def vocabulary(ranks: bytes) -> tiktoken.Encoding:
     table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
-    return WordIds(tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}))
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={MARK: len(table)})
 
 
-def encode(text: str, words: WordIds) -> bytes:
+def encode(text: str, encoding: tiktoken.Encoding) -> bytes:
     """Token ids of ``text`` as little-endian unsigned 32-bit numbers.
 
-    A single space always starts a new token, so words between single spaces are
-    encoded one by one and looked up when seen before; other texts go whole.
+    The vocabulary's mark for the end of a text is one token where a text holds it.
     """
-    if "  " in text:
-        return array("I", words.encoding.encode_ordinary(text)).tobytes()
-    first, *rest = text.split(" ")
-    return array("I", words.encoding.encode_ordinary(first)).tobytes() + b"".join(map(getitem, repeat(words), rest))
+    return b"".join(
+        array("I", encoding.encode(part, allowed_special="all") if MARK in part else encoding.encode_ordinary(part)).tobytes()
+        for part in parts(text))
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -92,15 +68,15 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 
 def tokenised_pieces(docs: DataFrame, key: str, text: str, window: int, ranks: bytes) -> DataFrame:
     """(``key``, start, length, doc_tokens, ids): every document cut at multiples of ``window``."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches):
-        words = _words(vocabulary.value)
+        encoding = vocabulary(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 owner, start, length, total, ids = [], [], [], [], []
                 for i, whole in enumerate(batch.column(1).slice(at, 256).to_pylist(), at):
-                    tokens = encode(whole or "", words) + END
+                    tokens = encode(whole or "", encoding) + END
                     for a in range(0, len(tokens), WIDTH * window):
                         part = tokens[a:a + WIDTH * window]
                         owner.append(i)
