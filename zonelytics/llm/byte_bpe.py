@@ -6,9 +6,9 @@ bytes, lowest id first, so every way to split a token in two that the file
 allows becomes a merge rule of the tokenizers library. That library works on
 characters; a fixed table gives each of the 256 bytes a character of its own.
 
-Texts go through the library in small batches, and long ones in parts, which are
-cut only where the split pattern cuts anyway: before a space between two
-characters that aren't white space. A single stretch without such a place is one part.
+The split pattern always cuts before white space that follows other characters,
+so the library encodes each word once, with the white space before it, and
+texts are put together from their words. Long texts are worked on in parts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,6 +31,9 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A place where SPLIT always splits.
 BREAK = re.compile(r" (?<=\S )(?=\S)")
+#: White space as SPLIT has it, and a word with the white space before it.
+WHITE, BLACK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+WORD = re.compile(f"{WHITE}*{BLACK}+|{WHITE}+")
 #: Characters of text that the library gets at once.
 PART = 200_000
 
@@ -66,15 +70,15 @@ def tokenizer_model(ranks_file: str) -> str:
 
 
 @lru_cache(1)
-def _loaded(model: str) -> tuple[Tokenizer, list[bytes]]:
-    """The tokenizer and the bytes of every id."""
+def _loaded(model: str) -> tuple[WordIds, list[bytes]]:
+    """The encoder, with the words it knows by now, and the bytes of every id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
     tokenizer = Tokenizer.from_str(model)
     back = {character: byte for byte, character in enumerate(byte_characters())}
     tokens = [b""] * (max(tokenizer.get_vocab().values(), default=-1) + 1)
     for token, rank in tokenizer.get_vocab().items():
         tokens[rank] = bytes(map(back.get, token))
-    return tokenizer, tokens
+    return WordIds(lambda words: (found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False))), tokens
 
 
 def parts(text: str, size: int = PART) -> Iterator[str]:
@@ -89,22 +93,41 @@ def parts(text: str, size: int = PART) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_texts(texts: list[str], tokenizer: Tokenizer) -> Iterator[np.ndarray]:
-    """The ids of each text."""
-    waiting, size = [], 0
+class WordIds:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers, for which each word is encoded once.
 
-    def encoded():
-        found = iter(tokenizer.encode_batch_fast(list(chain.from_iterable(waiting)), add_special_tokens=False))
-        for split in waiting:
-            yield np.fromiter(chain.from_iterable(next(found).ids for _ in split), "<u4")
+    A word comes with the white space before it, where SPLIT always splits.
+    ``encode_words`` gives the ids of new words. Words are forgotten when those
+    known have ``limit`` characters together.
+    """
 
-    for text in texts:
-        waiting.append(list(parts(text)))
-        size += len(text)
-        if size >= PART:
-            yield from encoded()
-            waiting, size = [], 0
-    yield from encoded()
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Iterable[int]]], limit: int = 5_000_000):
+        self.encode_words, self.limit = encode_words, limit
+        self.known, self.size = {}, 0
+
+    def _looked_up(self, texts: list[str]) -> Iterator[bytes]:
+        split = [WORD.findall(text) for text in texts]
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
+        new = list(set().union(*split) - self.known.keys())
+        self.size += sum(map(len, new))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode_words(new))))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; words are looked up for about PART characters at a time."""
+        waiting, size = [], 0
+        for text in texts:
+            if size + len(text) > PART:
+                yield from self._looked_up(waiting)
+                waiting, size = [], 0
+            if len(text) > PART:
+                yield b"".join(ids for part in parts(text) for ids in self._looked_up([part]))
+            else:
+                waiting.append(text)
+                size += len(text)
+        yield from self._looked_up(waiting)
 
 
 def character_spans(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,13 +153,13 @@ def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "t
                            T.StructField("starts", places), T.StructField("ends", places)])
 
     def run(batches):
-        tokenizer, tokens = _loaded(model.value)
+        words, tokens = _loaded(model.value)
         lengths = np.array([len(t) for t in tokens])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 piece = batch.slice(at, 256)
                 texts = [t or "" for t in piece.column(1).to_pylist()]
-                ids = list(encode_texts(texts, tokenizer))
+                ids = [np.frombuffer(found, "<u4") for found in words.encode(texts)]
                 spans = [character_spans(t.encode(), lengths[i]) for t, i in zip(texts, ids)]
                 border = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
