@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from zonelytics.llm.embeddings import least_collisions, near_duplicates, spanning_links
+from zonelytics.llm.embeddings import key_sizes, least_collisions, meeting_keys, near_duplicates, spanning_links
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
 
@@ -68,6 +68,21 @@ def test_recall_of_pairs_close_to_the_limit(spark):
     assert sum(found.values()) >= 0.98 * sum(want.values()) > 0
 
 
+def test_few_unrelated_vectors_meet_and_most_near_ones_do():
+    rng = np.random.default_rng(2)
+    apart = math.sqrt(2 - 2 * 0.93)
+    a, b = rng.normal(size=(2, 400, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    near = 0.93 * a + math.sqrt(1 - 0.93**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for vectors in (100, 10**7):
+        cells, keys = key_sizes(vectors, apart, 0.99, 1000)
+        x, y = (np.array([meeting_keys(v, cells, keys, apart) for v in side]) for side in (a, near))
+        assert (x == y).any(axis=1).mean() >= 0.97
+        meet = (x[:, None] == x[None]).any(axis=2)
+        assert meet[np.triu_indices(400, 1)].mean() < (0.1 if vectors == 100 else 0.01)
+
+
 def test_spanning_links_connect_what_the_matrix_connects():
     rng = np.random.default_rng(5)
     for _ in range(200):

@@ -7,15 +7,19 @@ on one vector of the pair, and only those with enough collisions are checked by
 their cosine in double precision. The window and the count follow from the
 cosine: a pair exactly at the limit passes with probability ``recall``.
 
-Vectors meet in the sorted order of the first projection: it is cut into cells
-as wide as a pair at the limit can lie apart, so that only neighbouring cells
-meet, in blocks of bounded size. Equal vectors are reduced to one beforehand,
-and a block yields link counts and a spanning set of links, never its pairs.
+Vectors are counted against each other only where they meet: where they lie in
+the same cells of several further projections at once. There are many such
+keys, so that a pair at the limit shares one with probability ``recall``, and
+the more vectors a label has, the more projections make up a key. A pair that
+meets on several keys counts on the first. Equal vectors are reduced to one
+beforehand, crowded keys are worked on in blocks of bounded size, and a block
+yields link counts and a spanning set of links, never its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +32,10 @@ from zonelytics.operators.graph import connected_components
 PROJECTIONS = 24
 #: Half a window, in standard deviations of the difference of a pair at the limit.
 WINDOW = 1.5
-#: A cell of the first projection, likewise: one pair in 16,000 at the limit lies further apart.
-CELL = 4.0
+#: A cell of a key's projections, in distances of a pair at the limit.
+CELL = 5.0
+#: Projections that make up a key, at least; unrelated vectors then meet in about one of 16 pairs.
+LEAST_CELLS = 7
 
 
 def least_collisions(recall: float, projections: int = PROJECTIONS, window: float = WINDOW) -> int:
@@ -42,10 +48,40 @@ def least_collisions(recall: float, projections: int = PROJECTIONS, window: floa
     return 0
 
 
+def same_cell(width: float) -> float:
+    """Probability that two values lie in one cell of ``width`` standard deviations of their difference."""
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
+
+
+def key_sizes(vectors: int, apart: float, recall: float, block: int) -> tuple[int, int]:
+    """(cells to a key, number of keys) for labels of up to ``vectors``.
+
+    Unrelated vectors fill a key's group to about one ``block`` at most.
+    """
+    unrelated = same_cell(CELL * apart / math.sqrt(2))
+    cells = max(LEAST_CELLS, math.ceil(math.log(max(vectors / block, 1)) / -math.log(unrelated)))
+    return cells, math.ceil(math.log(1 - recall) / math.log(1 - same_cell(CELL) ** cells))
+
+
 def directions(size: int) -> np.ndarray:
     return np.random.default_rng(size).normal(size=(size, PROJECTIONS))
 
 
+@lru_cache(8)
+def _key_directions(size: int, cells: int, keys: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Directions, offsets in cells, and odd factors that turn the cells of a key into one number."""
+    rng = np.random.default_rng([size, cells, keys])
+    factors = rng.integers(0, 2**62, size=cells * keys) * 2 + 1
+    return rng.normal(size=(size, cells * keys)), rng.random(cells * keys), factors
+
+
+def meeting_keys(vector: np.ndarray, cells: int, keys: int, apart: float) -> np.ndarray:
+    """The keys of a vector of length one."""
+    to, offset, factors = _key_directions(len(vector), cells, keys)
+    at = np.floor(vector @ to / (CELL * apart) + offset).astype(np.int64)
+    return (at * factors).reshape(keys, cells).sum(axis=1)
+
+
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Few (row, column) pairs that connect all that the true cells of a matrix connect."""
     reached = np.full(linked.shape[1], -1)  # the row whose tree a column belongs to
@@ -81,37 +117,32 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     apart = math.sqrt(2 - 2 * cosine)  # distance of two vectors of length one at the limit
     enough = least_collisions(recall)
 
-    @F.pandas_udf("double")
-    def first_projection(column: pd.Series) -> pd.Series:
-        unit = (np.asarray(v, float) / np.linalg.norm(np.asarray(v, float)) for v in column)
-        return pd.Series([float(u @ directions(len(u))[:, 0]) for u in unit], dtype=float)
-
-    classes = stored(
-        rows.where(valid).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-        .withColumn("cell", F.floor(first_projection("vector") / (CELL * apart))), "vector-classes")
-    of = ["label", F.size("vector").alias("size"), "cell"]
-    blocks = stored(classes.groupBy(*of).agg(F.ceil(F.count("*") / block).alias("blocks")), "cell-blocks")
-    ahead = blocks.select("label", "size", (F.col("cell") - 1).alias("cell"), F.col("blocks").alias("next"))
-    behind = blocks.select("label", "size", (F.col("cell") + 1).alias("cell"), F.col("blocks").alias("last"))
-    sized = broadcast_if_small(stored(
-        blocks.join(ahead, ["label", "size", "cell"], "left").join(behind, ["label", "size", "cell"], "left"), "cell-sizes"))
-
-    # A vector meets the blocks of its own cell from its own block on, and those of the next cell.
-    dealt = classes.withColumn("size", F.size("vector")).join(sized, ["label", "size", "cell"]).withColumn(
-        "own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<long>"))
-    meet = lambda cell, a, there, b, side: F.struct(
-        cell.alias("at"), a.alias("a"), F.lit(there).alias("there"), b.alias("b"), F.lit(side).alias("side"))
-    own, cell = F.col("own"), F.col("cell")
-    meetings = F.concat(
-        F.transform(F.sequence(own, F.col("blocks") - 1), lambda b: meet(cell, own, 0, b, 0)),
-        F.transform(upto(own), lambda a: meet(cell, a, 0, own, 1)),
-        F.transform(upto(F.coalesce("next", F.lit(0))), lambda b: meet(cell, own, 1, b, 0)),
-        F.transform(upto(F.coalesce("last", F.lit(0))), lambda a: meet(cell - 1, a, 1, own, 1)))
+    distinct = stored(rows.where(valid).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n")), "vector-classes")
+    crowd = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    cells, keys = key_sizes(crowd, apart, recall, block)
+
+    @F.pandas_udf("array<long>")
+    def keys_of(column: pd.Series) -> pd.Series:
+        return pd.Series([meeting_keys(v / np.linalg.norm(v), cells, keys, apart) for v in (np.asarray(v, float) for v in column)], dtype=object)
+
+    classes = distinct.withColumn("size", F.size("vector")).withColumn("keys", keys_of("vector"))
+    keyed = stored(classes.select("label", "size", "id", F.posexplode("keys").alias("at", "key")), "vector-keys")
+    of = ["label", "size", "at", "key"]
+    groups = broadcast_if_small(stored(
+        keyed.groupBy(*of).agg(F.count("*").alias("members")).where(F.col("members") > 1)
+        .select(*of, F.ceil(F.col("members") / block).alias("blocks")), "key-groups"))
+
+    # Within a group, a vector meets the members of its own block and of all other blocks.
+    own = F.pmod(F.xxhash64("id", "at"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(
+        F.least(b, own).alias("a"), F.greatest(b, own).alias("b"), (own > b).cast("int").alias("side")))
+    meeting = (
+        classes.select("label", "size", "id", "n", "vector", "keys", F.posexplode("keys").alias("at", "key"))
+        .join(groups, of).select(*of, "id", "n", "vector", "keys", F.inline(pairs)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)
-        same = group["there"].iloc[0] == 0 and group["a"].iloc[0] == group["b"].iloc[0]
+        same = group["a"].iloc[0] == group["b"].iloc[0]
         left = group if same else group[group["side"] == 0]
         right = group if same else group[group["side"] == 1]
         none = pd.DataFrame({"id": [], "links": [], "other": []}).astype({"id": "int64", "links": "int64", "other": "Int64"})
@@ -126,13 +157,15 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
             low, high = (np.searchsorted(b[order], a + s * WINDOW * apart) for s in (-1, 1))
             rank = np.argsort(order)
             collisions += (rank >= low[:, None]) & (rank < high[:, None])
+        earlier = [np.array(side["keys"].tolist(), np.int64)[:, :group["at"].iloc[0]] for side in (left, right)]
         linked = collisions >= enough
         if same:
             linked = np.triu(linked, 1)
         at, to = np.nonzero(linked)
         for i in range(0, len(at), 10_000):
             a, b = at[i:i + 10_000], to[i:i + 10_000]
-            linked[a, b] = np.einsum("ij,ij->i", x[a], y[b]) >= cosine
+            near = np.einsum("ij,ij->i", x[a], y[b]) >= cosine
+            linked[a, b] = near & ~(earlier[0][a] == earlier[1][b]).any(axis=1)
         ids, others = left["id"].to_numpy(), right["id"].to_numpy()
         counts = [(ids, linked @ right["n"].to_numpy()), (others, left["n"].to_numpy() @ linked)]
         links = np.array(spanning_links(linked), int).reshape(-1, 2)
@@ -140,14 +173,11 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         parts.append(pd.DataFrame({"id": ids[links[:, 0]], "links": 0, "other": pd.array(others[links[:, 1]], "Int64")}))
         return pd.concat([none, *parts], ignore_index=True)
 
-    meeting = dealt.select("label", "size", "id", "n", "vector", F.explode(meetings).alias("m")).select(
-        "label", "size", "id", "n", "vector", "m.*")
-    found = stored(meeting.groupBy("label", "size", "at", "a", "there", "b").applyInPandas(
-        compare, "id long, links long, other long"), "vector-links")
+    found = stored(meeting.groupBy(*of, "a", "b").applyInPandas(compare, "id long, links long, other long"), "vector-links")
     edges = found.where(F.col("other").isNotNull()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = connected_components(edges.selectExpr("explode(array(src, dst)) AS id"), edges)
     members = (
-        classes.select("label", "vector", "id", "n")
+        distinct
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined, "id", "left")
         .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
