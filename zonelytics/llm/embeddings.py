@@ -82,6 +82,17 @@ def meeting_keys(vector: np.ndarray, cells: int, keys: int, apart: float) -> np.
     return (at * factors).reshape(keys, cells).sum(axis=1)
 
 
+def collisions(left: np.ndarray, right: np.ndarray, window: float) -> np.ndarray:
+    """In how many projections, one a row, each value on the right lies within ``window`` of each on the left."""
+    count = np.zeros((left.shape[1], right.shape[1]), np.int8)
+    for a, b in zip(left, right):
+        order = np.argsort(b)
+        low, high = np.searchsorted(b[order], a - window), np.searchsorted(b[order], a + window)
+        rank = np.argsort(order)
+        count += (rank >= low[:, None]) & (rank < high[:, None])
+    return count
+
+
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Few (row, column) pairs that connect all that the true cells of a matrix connect."""
     reached = np.full(linked.shape[1], -1)  # the row whose tree a column belongs to
@@ -138,42 +149,40 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         F.least(b, own).alias("a"), F.greatest(b, own).alias("b"), (own > b).cast("int").alias("side")))
     meeting = (
         classes.select("label", "size", "id", "n", "vector", "keys", F.posexplode("keys").alias("at", "key"))
-        .join(groups, of).select(*of, "id", "n", "vector", "keys", F.inline(pairs)))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
-        same = group["a"].iloc[0] == group["b"].iloc[0]
-        left = group if same else group[group["side"] == 0]
-        right = group if same else group[group["side"] == 1]
-        none = pd.DataFrame({"id": [], "links": [], "other": []}).astype({"id": "int64", "links": "int64", "other": "Int64"})
-        if not len(left) or not len(right):
-            return none
-        x, y = (np.array(side["vector"].tolist(), float) for side in (left, right))
-        x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
-        px, py = (np.ascontiguousarray((v @ directions(v.shape[1])).T, np.float32) for v in (x, y))
-        collisions = np.zeros((len(x), len(y)), np.int8)
-        for a, b in zip(px, py):
-            order = np.argsort(b)
-            low, high = (np.searchsorted(b[order], a + s * WINDOW * apart) for s in (-1, 1))
-            rank = np.argsort(order)
-            collisions += (rank >= low[:, None]) & (rank < high[:, None])
-        earlier = [np.array(side["keys"].tolist(), np.int64)[:, :group["at"].iloc[0]] for side in (left, right)]
-        linked = collisions >= enough
-        if same:
-            linked = np.triu(linked, 1)
-        at, to = np.nonzero(linked)
-        for i in range(0, len(at), 10_000):
-            a, b = at[i:i + 10_000], to[i:i + 10_000]
-            near = np.einsum("ij,ij->i", x[a], y[b]) >= cosine
-            linked[a, b] = near & ~(earlier[0][a] == earlier[1][b]).any(axis=1)
-        ids, others = left["id"].to_numpy(), right["id"].to_numpy()
-        counts = [(ids, linked @ right["n"].to_numpy()), (others, left["n"].to_numpy() @ linked)]
-        links = np.array(spanning_links(linked), int).reshape(-1, 2)
-        parts = [pd.DataFrame({"id": i, "links": n})[n > 0] for i, n in counts]
-        parts.append(pd.DataFrame({"id": ids[links[:, 0]], "links": 0, "other": pd.array(others[links[:, 1]], "Int64")}))
-        return pd.concat([none, *parts], ignore_index=True)
-
-    found = stored(meeting.groupBy(*of, "a", "b").applyInPandas(compare, "id long, links long, other long"), "vector-links")
+        .join(groups, of).select(*of, "id", "n", "vector", "keys", "blocks", F.inline(pairs)))
+    # Most groups are small, so a task's call gets many of them at once.
+    share = F.when(F.col("blocks") == 1, F.pmod("key", F.lit(math.ceil(crowd / block) or 1))).otherwise(F.col("key"))
+
+    def compare(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(["key", "id"], ignore_index=True)
+        at, same = int(batch["at"].iloc[0]), batch["a"].iloc[0] == batch["b"].iloc[0]
+        unit = np.array(batch["vector"].tolist(), float)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        projected = np.ascontiguousarray((unit @ directions(unit.shape[1])).T, np.float32)
+        earlier = np.array(batch["keys"].tolist(), np.int64)[:, :at]
+        ids, n, second = (batch[c].to_numpy() for c in ("id", "n", "side"))
+        links, trees = np.zeros(len(batch), np.int64), []
+        border = np.flatnonzero(np.diff(batch["key"], prepend=batch["key"].iloc[0] - 1, append=batch["key"].iloc[-1] + 1))
+        for begin, end in zip(border, border[1:]):
+            left = right = np.arange(begin, end)
+            if not same:
+                left, right = left[second[left] == 0], right[second[right] == 1]
+            pairs = collisions(projected[:, left], projected[:, right], WINDOW * apart) >= enough
+            a, b = np.nonzero(np.triu(pairs, 1) if same else pairs)
+            linked = np.zeros_like(pairs)
+            for i in range(0, len(a), 10_000):
+                x, y = left[a[i:i + 10_000]], right[b[i:i + 10_000]]
+                near = np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine
+                linked[a[i:i + 10_000], b[i:i + 10_000]] = near & ~(earlier[x] == earlier[y]).any(axis=1)
+            if linked.any():
+                np.add.at(links, left, linked @ n[right])
+                np.add.at(links, right, n[left] @ linked)
+                trees += [(left[x], right[y]) for x, y in spanning_links(linked)]
+        tree = np.array(trees, int).reshape(-1, 2)
+        counted = pd.DataFrame({"id": ids, "links": links, "other": pd.array([None] * len(ids), "Int64")})[links > 0]
+        return pd.concat([counted, pd.DataFrame({"id": ids[tree[:, 0]], "links": 0, "other": pd.array(ids[tree[:, 1]], "Int64")})])
+
+    found = stored(meeting.groupBy("label", "size", "at", share, "a", "b").applyInPandas(compare, "id long, links long, other long"), "vector-links")
     edges = found.where(F.col("other").isNotNull()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = connected_components(edges.selectExpr("explode(array(src, dst)) AS id"), edges)
     members = (
