@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, duck
 from zonelytics import queries as q
 from zonelytics.operators import activity_sql as A
 from zonelytics.operators import pollution_sql as P
+from zonelytics.plans import completeness_sql as D
 from zonelytics.plans import crowds_sql as C
 from zonelytics.plans import exposure_sql as E
 from zonelytics.plans import subtotals_sql as S
@@ -75,6 +76,8 @@ CASES = [
     (q.upsert_sensor_month_totals, P.SENSOR_MONTH_TOTALS_ONCE_SQL),
     (q.zone_class_coverage, Z.ZONE_CLASS_COVERAGE_SQL),
     (q.zone_class_transitions, A.ZONE_CLASS_TRANSITIONS_SQL),
+    (q.day_completeness, D.DAY_COMPLETENESS_SQL),
+    (q.sensor_hourly_series, D.HOURLY_SERIES_SQL),
     (q.stream_silent_cells, W.SILENT_CELLS_SQL),
     (q.stream_activity_delivery_times, W.DELIVERY_TIMES_SQL),
     (q.activity_subtotals, S.ACTIVITY_SUBTOTALS_SQL),

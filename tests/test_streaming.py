@@ -194,3 +194,12 @@ def test_two_deliveries_add_up_and_repeats_change_nothing(spark, sf0001):
     for half in (*halves, halves[0]):
         stored = q.upsert_activity_window_sums(spark, half, out)
     assert _rows(stored) == _rows(q.activity_window_sums(spark, sf0001))
+
+
+def test_equal_rows_of_two_deliveries_count_twice(spark, sf0001, tmp_path):
+    activity = spark.read.parquet(f"{sf0001}/cell_activity.parquet")
+    for name in ("monday", "tuesday"):
+        activity.write.parquet(f"{tmp_path}/{name}/cell_activity.parquet")
+    for name in ("monday", "tuesday", "monday"):
+        stored = q.upsert_activity_window_sums(spark, f"{tmp_path}/{name}", str(tmp_path / "out"))
+    assert _rows(stored) == _rows(act.window_sums(activity.unionByName(activity)))

@@ -15,7 +15,7 @@ from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
 from zonelytics.operators import levels, quality, spatial
 from zonelytics.operators.graph import work_zone_districts as _districts
-from zonelytics.plans import analysis, crowds, exposure, ingest, publish as pub, subtotals, zones
+from zonelytics.plans import analysis, completeness, crowds, exposure, ingest, publish as pub, subtotals, zones
 from zonelytics.sources import readers as rd
 from zonelytics.sources.sinks import replace_table, work_folder
 
@@ -453,6 +453,16 @@ def activity_during_outages(spark: SparkSession, data_dir: str, tz: str = "+01:0
                                           rd.legend(spark, data_dir), rd.readings(spark, data_dir), tz)
 
 
+def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's activity fills up as late rows are delivered."""
+    return completeness.day_completeness(rd.activity(spark, data_dir), rd.read_table(spark, data_dir, rd.ARRIVALS))
+
+
+def sensor_hourly_series(spark: SparkSession, data_dir: str, max_gap: int = 24) -> DataFrame:
+    """Each hourly sensor's series with short gaps filled and marked."""
+    return completeness.hourly_series(rd.readings(spark, data_dir), rd.legend(spark, data_dir), max_gap)
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_cell_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -552,7 +562,7 @@ def upsert_activity_window_sums(spark: SparkSession, data_dir: str, out_dir: str
 
     root = out_dir or work_folder(spark, "upsert-windows")
     delivery = rd.activity(spark, data_dir)
-    merge.merge_activity_windows(delivery, merge.content_id(delivery), root, tz)
+    merge.merge_activity_windows(delivery, merge.delivery_id(delivery, rd.table_path(data_dir, rd.ACTIVITY)), root, tz)
     return merge.stored_window_sums(spark, root)
 
 
@@ -562,7 +572,7 @@ def upsert_sensor_month_totals(spark: SparkSession, data_dir: str, out_dir: str
 
     root = out_dir or work_folder(spark, "upsert-months")
     delivery = rd.readings(spark, data_dir)
-    merge.merge_sensor_months(delivery, merge.content_id(delivery), root)
+    merge.merge_sensor_months(delivery, merge.delivery_id(delivery, rd.table_path(data_dir, rd.READINGS)), root)
     return merge.stored_sensor_months(spark, root)
 
 

@@ -10,6 +10,8 @@ replays never lose or double-count rows, and late rows update their own day.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,17 @@ def _root(path: str) -> str:
     return path.rstrip("/")
 
 
-def content_id(delivery: DataFrame) -> str:
-    """An id that equal deliveries share: their row count and the sum of their row hashes."""
+def delivery_id(delivery: DataFrame, source: str) -> str:
+    """An id for rows that came from ``source`` (a file, folder or batch name).
+
+    The same rows from the same source are one delivery, however often they are
+    merged. Equal rows from another source are another one, and so are other
+    rows from the same source. It holds a hash of the source, the row count and
+    the sum of the row hashes.
+    """
     row = F.xxhash64(*delivery.columns).cast("decimal(38,0)")
     n, total = delivery.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
-    return f"{n:x}-{int(total) % 2**64:016x}"
+    return f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{n:x}-{int(total) % 2**64:016x}"
 
 
 def write_partial(partial: DataFrame, root: str, delivery_id: str) -> list:
