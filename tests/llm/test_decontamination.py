@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -56,6 +57,37 @@ def test_finds_short_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want
 
 
+def best_overlap(doc, item, window=16):
+    """The best share of equal words over all windows of both texts; a window may reach over the document's ends."""
+    n = min(window, len(item))
+    doc = [None] * n + doc + [None] * n
+    return max((sum(a == b for a, b in zip(doc[i:i + n], item[j:j + n])) / n
+                for i in range(len(doc) - n + 1) for j in range(len(item) - n + 1)), default=0)
+
+
+def test_repeated_words_and_phrases_equal_comparing_all_windows(spark):
+    rng = random.Random(17)
+    few = lambda n: [rng.choice("abc") for _ in range(n)]
+    items = [["a"] * 30, ["a", "b"] * 12, ["a", "b", "c"] * 9, few(20), few(40), ["a"] * 10 + few(10)]
+    docs = [["a"] * 200, ["a"] * 15, ["b", "a"] * 60, ["c", "a", "b"] * 30, []]
+    for _ in range(30):  # an item with up to five words drawn anew
+        words = list(rng.choice(items))
+        for at in rng.sample(range(len(words)), 5):
+            words[at] = rng.choice("abc")
+        docs.append(few(rng.randrange(20)) + words + few(rng.randrange(20)))
+    want = {(d, i): best for d, doc in enumerate(docs) for i, item in enumerate(items) if (best := best_overlap(doc, item)) >= 0.8}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents(spark, [" ".join(d) for d in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.overlap for r in found} == pytest.approx(want)
+
+
+def test_a_long_text_of_one_word_takes_seconds(spark):
+    benchmark = spark.createDataFrame([(1, "same " * 30)], "item_id long, text string")
+    began = time.monotonic()
+    assert [tuple(r) for r in find_leaks(documents(spark, ["same " * 100_000]), benchmark).collect()] == [(0, 1, 1.0)]
+    assert time.monotonic() - began < 30
+
+
 def test_empty_tables(spark):
     rng = random.Random(12)
     items, benchmark = passages(spark, rng)

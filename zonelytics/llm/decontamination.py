@@ -4,10 +4,14 @@ Texts become lower-cased words (runs of letters and digits). A seed is the hash
 of the words that a fixed mask selects from a short window; the positions that
 the mask leaves out may differ. Two masks together find every passage of 16
 words with at most three words replaced; shorter items have further masks, so
-that each is found with up to a fifth of its words replaced. Documents and benchmark items meet on
-equal seeds; around each hit the aligned words are compared, and an overlap
-counts when some window of ``window`` words (or the whole item, if shorter)
-agrees in at least ``similarity`` of its words.
+that each is found with up to a fifth of its words replaced. Documents and
+benchmark items meet on equal seeds; around each hit the aligned words are
+compared, and an overlap counts when some window of ``window`` words (or the
+whole item, if shorter) agrees in at least ``similarity`` of its words.
+
+Texts and items that repeat a word or a phrase over and over meet on the same
+seed at every position. Positions whose surrounding words are equal would be
+compared with equal results, so each is compared once per document and item.
 
 Everything runs as built-in Spark expressions. The benchmark's seeds go to the
 executors in blocks of a fixed number of rows, however large the benchmark is.
@@ -60,6 +64,12 @@ def _seeds(words: DataFrame, masks: dict[str, float], *keep: str) -> DataFrame:
     return at.select(*keep, "words", "at", F.explode(F.array(*by_mask)).alias("seed")).where(F.col("seed").isNotNull())
 
 
+def _around(window: int) -> dict[str, Column]:
+    """``near``, the words from ``window`` before ``at`` to ``window`` after it; ``lack`` of them are missing at the start."""
+    return {"lack": F.greatest(F.lit(window) - F.col("at"), F.lit(0)),
+            "near": F.slice("words", F.greatest(F.col("at") - window, F.lit(0)) + 1, 2 * window)}
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("doc_id",), text: str = "text",
                item: str = "item_id", item_text: str = "text", window: int = 16, similarity: float = 0.8) -> DataFrame:
     """(*keys, ``item``, overlap): the best share of equal words between a document and an item it holds."""
@@ -67,7 +77,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
         benchmark.where(F.col(item).isNotNull())
         .select(F.col(item).alias("_item"), word_hashes(F.col(item_text)).alias("words")).distinct(), "benchmark-words")
     masks = _needed_masks(items)
-    seeds = stored(_seeds(items, masks, "_item").select("seed", "_item", F.col("at").alias("item_at")).distinct(), "benchmark-seeds")
+    seeds = stored(
+        _seeds(items, masks, "_item").withColumns(_around(window)).groupBy("seed", "_item", "lack", "near")
+        .agg(F.min("at").alias("item_at")).select("seed", "_item", "item_at"), "benchmark-seeds")
     blocks = max(1, math.ceil(seeds.count() / SEEDS_PER_BLOCK))
     if blocks > 1:
         seeds = seeds.withColumn("block", F.pmod(F.hash("seed", "_item", "item_at"), F.lit(blocks)))
@@ -77,10 +89,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     found = None
     for block in range(blocks):
         part = seeds.where(F.col("block") == block).drop("block") if blocks > 1 else seeds
-        # Words from ``window`` before the hit to ``window`` after it; ``lack`` words are missing at the text's start.
-        hits = _seeds(rows, dict.fromkeys(masks, math.inf), *owner).join(F.broadcast(part), "seed").select(
-            *owner, "_item", "item_at", F.greatest(F.lit(window) - F.col("at"), F.lit(0)).alias("lack"),
-            F.slice("words", F.greatest(F.col("at") - window, F.lit(0)) + 1, 2 * window).alias("near"))
+        places = (
+            _seeds(rows, dict.fromkeys(masks, math.inf), *owner)
+            .join(F.broadcast(part.select("seed").distinct()), "seed", "left_semi")
+            .select(*owner, "seed", *(c.alias(n) for n, c in _around(window).items())).distinct()
+        )
+        hits = places.join(F.broadcast(part), "seed").drop("seed")
         found = hits if found is None else found.unionByName(hits)
 
     n = F.least(F.lit(window), F.size("words"))
