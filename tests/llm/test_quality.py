@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ def chain_by_enumeration(score, tie):
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     count = np.array([1, 5, 3])
-    lines = quality.Lines(np.zeros((9, 1)), np.ones(9), np.cumsum(count) - count, count)
+    lines = quality.Lines(np.ones(9), np.cumsum(count) - count, count)
     score = rng.normal(size=9) * 2
     forward, backward = quality._messages(score, lines, 1.3)
     got = quality._sigmoid(forward + backward)
@@ -59,3 +60,21 @@ def test_without_labels_every_text_scores_one_half(spark):
     docs, labels, _ = corpus(spark)
     model = quality.fit(docs, labels.limit(0))
     assert quality.score(docs.limit(3), model).first().quality_score == pytest.approx(0.5)
+
+
+def test_lines_scored_in_slices_equal_lines_scored_at_once(spark, monkeypatch):
+    docs, labels, _ = corpus(spark)
+    model = quality.fit(docs, labels)
+    texts = [t or "" for t in odd_texts(random.Random(2))] + ["\n" * 9]
+    whole = quality.good_share(texts, model)
+    monkeypatch.setattr(quality, "SLICE_LINES", 7)
+    assert np.allclose(quality.good_share(texts, model), whole)
+
+
+def test_a_text_of_line_breaks_takes_little_memory():
+    data, lines = quality.split_lines(["\n" * 300_000])
+    tracemalloc.start()
+    quality._effects(data, lines, np.ones((3, quality.N_FEATURES), np.float32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6

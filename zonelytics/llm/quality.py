@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 2_000_000
+SLICE_LINES = 50_000
 
 # Character classes of UTF-8 bytes: line break, white space, lower case, upper case,
 # digit, punctuation of prose, other ASCII signs, bytes of non-ASCII letters.
@@ -50,38 +51,52 @@ class QualityModel(NamedTuple):
 
 
 class Lines(NamedTuple):
-    """Line features of several texts; text i owns lines first[i] to first[i] + count[i]."""
+    """Lines of several texts; text i owns lines first[i] to first[i] + count[i]."""
 
-    features: np.ndarray
     length: np.ndarray
     first: np.ndarray
     count: np.ndarray
 
 
-def line_features(texts: list[str]) -> Lines:
-    """Shares of adjoining character-class pairs and of words repeated at once, log length, emptiness."""
-    data = "\n".join(texts).encode()
-    joined = np.frombuffer(data + b"\n", np.uint8)
+def split_lines(texts: list[str]) -> tuple[bytes, Lines]:
+    """The texts' bytes, each line with its line break, and where the lines belong."""
+    data = "\n".join(texts).encode() + b"\n"
+    width = np.diff(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), prepend=-1)
+    count = np.array([t.count("\n") + 1 for t in texts])
+    return data, Lines(width.astype(float), np.cumsum(count) - count, count)
+
+
+def line_features(data: bytes) -> np.ndarray:
+    """Shares of adjoining character-class pairs and of words repeated at once, log length, emptiness, for every line."""
+    joined = np.frombuffer(data, np.uint8)
     kind = CLASS[joined]
-    ends = np.flatnonzero(joined == 10)
-    width = np.diff(ends, prepend=-1)
-    n = len(ends)
+    width = np.diff(np.flatnonzero(joined == 10), prepend=-1)
+    n = len(width)
     before = np.concatenate(([np.uint8(0)], kind[:-1]))
     code = np.repeat(np.arange(n) * N_CLASSES**2, width) + before * np.int64(N_CLASSES) + kind
     pairs = np.bincount(code, minlength=n * N_CLASSES**2).reshape(n, -1)
     features = np.empty((n, N_FEATURES), np.float32)
     features[:, :-3] = pairs / width[:, None]
-    words = (line.split() for line in data.split(b"\n"))
+    words = (line.split() for line in data[:-1].split(b"\n"))
     features[:, -3] = [sum(map(eq, w, w[1:])) / len(w) if w else 0 for w in words]
     features[:, -2] = np.log1p(width) / 5
     features[:, -1] = width == 1
-    count = np.array([t.count("\n") + 1 for t in texts])
-    return Lines(features, width.astype(float), np.cumsum(count) - count, count)
+    return features
+
+
+def _effects(data: bytes, lines: Lines, weights: np.ndarray) -> np.ndarray:
+    """What each line adds to the score of the next line, its own and the line before, one row each.
+
+    Features are made for ``SLICE_LINES`` lines at a time, so a text of line breaks needs no more memory than prose.
+    """
+    ends = np.concatenate(([0], np.cumsum(lines.length.astype(np.int64))))
+    cuts = ends[[*range(0, len(ends) - 1, SLICE_LINES), -1]]
+    return np.hstack([weights @ line_features(data[a:b]).T for a, b in zip(cuts, cuts[1:])])
 
 
-def _line_scores(lines: Lines, weights: np.ndarray, bias: float) -> np.ndarray:
+def _line_scores(effects: np.ndarray, lines: Lines, bias: float) -> np.ndarray:
     """Each line's own log-odds of being good, from its features and its neighbours'."""
-    before, own, after = (lines.features @ w for w in weights)
+    before, own, after = effects
     score = own + bias
     inner = np.ones(len(score), bool)
     inner[lines.first] = False
@@ -116,9 +131,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def good_share(lines: Lines, model: QualityModel) -> np.ndarray:
+def good_share(texts: list[str], model: QualityModel) -> np.ndarray:
     """Length-weighted mean of the lines' marginal probabilities of being good, per text."""
-    forward, backward = _messages(_line_scores(lines, model.weights, model.bias), lines, model.tie)
+    data, lines = split_lines(texts)
+    forward, backward = _messages(_line_scores(_effects(data, lines, model.weights), lines, model.bias), lines, model.tie)
     good = _sigmoid(forward + backward)
     return np.add.reduceat(good * lines.length, lines.first) / np.add.reduceat(lines.length, lines.first)
 
@@ -139,7 +155,8 @@ def _adam(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
 
 def train(texts: list[str], good: np.ndarray, steps: int = 100, decay: float = 1e-4) -> QualityModel:
     """Fit the field by likelihood; a line's label in training is its document's."""
-    lines = line_features(texts)
+    data, lines = split_lines(texts)
+    features = line_features(data)
     target = np.repeat(good.astype(float), lines.count)
     n, k = len(target), N_FEATURES
     inner = np.ones(n, bool)
@@ -148,7 +165,7 @@ def train(texts: list[str], good: np.ndarray, steps: int = 100, decay: float = 1
 
     def gradient(x: np.ndarray) -> np.ndarray:
         weights, bias, tie = x[:-2].reshape(3, k), x[-2], x[-1]
-        score = _line_scores(lines, weights, bias)
+        score = _line_scores(np.stack([features @ w for w in weights]), lines, bias)
         forward, backward = _messages(score, lines, tie)
         off = _sigmoid(forward + backward) - target
         a, b = forward[later - 1], score[later] + backward[later]
@@ -156,12 +173,12 @@ def train(texts: list[str], good: np.ndarray, steps: int = 100, decay: float = 1
         same = np.exp(equal - np.logaddexp(equal, np.logaddexp(a, b)))
         before, after = np.zeros(n), np.zeros(n)
         before[later - 1], after[later] = off[later], off[later - 1]
-        grad = np.stack([lines.features.T @ before, lines.features.T @ off, lines.features.T @ after])
+        grad = np.stack([features.T @ before, features.T @ off, features.T @ after])
         return np.concatenate([grad.ravel(), [off.sum(), (same - 1).sum()]]) / n + decay * x
 
     x = _adam(gradient, np.zeros(3 * k + 2), steps, 0.1)
     model = QualityModel(x[:-2].reshape(3, k).astype(np.float32), float(x[-2]), float(x[-1]), 1.0, 0.0)
-    p = np.clip(good_share(lines, model), 1e-4, 1 - 1e-4)
+    p = np.clip(good_share(texts, model), 1e-4, 1 - 1e-4)
     odds = np.log(p / (1 - p))
 
     def calibration(y: np.ndarray) -> np.ndarray:
@@ -177,7 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "q
     """Train on up to ``sample_rows`` labelled documents, drawn by a hash of their key.
 
     ``labels`` holds ``key`` and ``label`` (1 good, 0 bad); null labels and keys
-    are left out. Without any labelled document every text scores 0.5.
+    are left out; rows that share a key count as one. Without any labelled
+    document every text scores 0.5.
     """
     chosen = (
         labels.select(F.col(key), F.col(label).cast("int").alias("_label")).dropna()
@@ -185,8 +203,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "q
     )
     rows = (
         docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-        .join(F.broadcast(chosen), key).select(key, "_text", "_label").toPandas()
-        .sort_values([key, "_label", "_text"])
+        .join(F.broadcast(chosen), key).groupBy(key, "_label").agg(F.min("_text").alias("_text")).toPandas()
+        .sort_values([key, "_label"])
     )
     if rows.empty:
         return QualityModel(np.zeros((3, N_FEATURES), np.float32), 0.0, 0.0, 1.0, 0.0)
@@ -212,7 +230,7 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", into: str =
     @F.pandas_udf("double")
     def quality(column: pd.Series) -> pd.Series:
         texts = column.fillna("").tolist()
-        found = [_calibrated(good_share(line_features(part), model), model) for part in in_slices(texts)]
+        found = [_calibrated(good_share(part, model), model) for part in in_slices(texts)]
         return pd.Series(np.concatenate(found) if found else [], dtype=float)
 
     return docs.withColumn(into, quality(F.col(text)))
