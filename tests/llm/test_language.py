@@ -42,3 +42,11 @@ def test_one_language_or_none_to_learn_from(spark):
     only = language.fit(docs.where("lang = 'nl'"))
     assert {r.lang_pred for r in language.identify(docs, only).collect()} == {"nl"}
     assert language.identify(docs, language.fit(docs.limit(0))).first().lang_pred == "und"
+
+
+def test_learns_when_most_rows_share_a_key(spark):
+    docs = made_up(spark)
+    shared = docs.where("lang = 'nl'").limit(1).crossJoin(spark.range(5000)).drop("id")
+    model = language.fit(docs.unionByName(shared), per_language=5)
+    rows = language.identify(docs, model).collect()
+    assert sum(r.lang == r.lang_pred for r in rows) > 0.9 * len(rows)

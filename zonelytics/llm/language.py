@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelytics.llm.quality import in_slices
+from zonelytics.llm.shared import broadcast_if_small, stored
 
 BITS = 12
 UNKNOWN = "und"
@@ -131,17 +132,21 @@ def predict(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarr
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 700) -> LanguageModel:
     """Train on up to ``per_language`` documents of each language, drawn by a hash of their key.
 
-    Rows with a null text, language or key are left out. Without any row every text is ``und``.
+    Rows with a null text, language or key are left out; rows that share key and
+    language count as one. Without any row every text is ``und``.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull() & F.col(lang).isNotNull())
-    drawn = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        known.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
-        .withColumn("_n", F.row_number().over(drawn)).where(F.col("_n") <= per_language).select("_key").distinct()
-    )
-    rows = known.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", text, lang).toPandas()
-    rows = rows.sort_values(["_key", text], ignore_index=True)
-    return train(rows[text].tolist(), rows[lang].tolist()) if len(rows) else LanguageModel({}, [], [])
+    known = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.col(text).alias("_text"))
+    # A language's keys are thinned by their hash to about twice the number wanted before they are ranked in one task.
+    place = F.xxhash64("_key")
+    keys = known.groupBy("_lang").agg(F.approx_count_distinct("_key").alias("_keys"))
+    few = known.select("_key", "_lang").join(broadcast_if_small(stored(keys, "language-sizes")), "_lang").where(
+        (place / 2.0**64 + 0.5) * F.col("_keys") <= 2 * per_language + 100).select("_key", "_lang").distinct()
+    drawn = few.withColumn("_n", F.row_number().over(Window.partitionBy("_lang").orderBy(place, "_key")))
+    chosen = drawn.where(F.col("_n") <= per_language).select("_key", "_lang")
+    rows = known.join(F.broadcast(chosen), ["_key", "_lang"]).groupBy("_key", "_lang").agg(F.min("_text").alias("_text")).toPandas()
+    rows = rows.sort_values(["_key", "_text"], ignore_index=True)
+    return train(rows["_text"].tolist(), rows["_lang"].tolist()) if len(rows) else LanguageModel({}, [], [])
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
