@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_texts
 from zonelytics.llm.sharding import interleave
@@ -44,3 +45,11 @@ def test_odd_rows(spark):
     assert sorted((r.shard, r.slot) for r in found.collect()) == [(s, i) for s in range(3) for i in range(7)]
     assert interleave(odd.limit(0), 3).count() == 0
     assert {r.shard for r in interleave(odd.limit(2), 40).collect()} == {0, 20}
+
+
+def test_many_sources_and_one_id_for_all_rows(spark):
+    """A source for every three rows, as with one per web host, and rows told apart by their texts only."""
+    docs = rows(spark, {f"host{i}": 3 for i in range(200)} | {"hot": 400}).withColumn("doc_id", F.lit(None).cast("long"))
+    found = interleave(docs, 10, rows_per_task=20).collect()
+    assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in range(10) for i in range(100)]
+    assert len({r.text for r in found}) == 1000
