@@ -39,6 +39,16 @@ def test_scores_equal_counting_by_hand(spark, order):
         assert (found[i].mean_log_score is None) == (n == 0)
 
 
+def test_long_documents_and_many_partitions_give_the_same_scores(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [prose(rng, n) for n in (300, 0, 5, 40)] * 2 + [None]
+    monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", 64)
+    monkeypatch.setattr(ngram_lm, "PART_GRAMS", 500)
+    found = {r.doc_id: r for r in ngram_lm.score(documents(spark, texts), order=3).collect()}
+    for i, (n, log_score) in enumerate(by_hand(texts, 3)):
+        assert (found[i].n_tokens, found[i].log_score) == (n, pytest.approx(log_score))
+
+
 def test_fluency_sees_more_than_neighbouring_tokens(spark, tmp_path):
     texts = ["red box opened", "old box closed"] * 5 + ["red box closed"]  # the last has only known pairs
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -1,95 +1,183 @@
-"""Stupid-backoff language-model scores of documents, computed with joins.
-
-The model is a set of tables of n-gram counts over the token ids of the whole
-corpus. A token scores the relative frequency of the longest n-gram that ends
-in it and is in the tables; each step to a shorter one multiplies by ``backoff``.
-N-grams seen only once are left out: the scored document alone would vouch for
-them. Documents' n-grams are exploded, joined to the tables and summed.
-
-Tables are aggregated on each task before they are shuffled by n-gram, so a
-very frequent n-gram is one row per task.
+"""Stupid-backoff language-model scores of documents from n-gram counts of the whole corpus.
+
+A token scores the relative frequency of the longest n-gram that ends in it and
+occurs at least ``least`` times; each step to a shorter one multiplies by
+``backoff``. By default n-grams seen only once are left out: the scored
+document alone would vouch for them.
+
+Documents are gathered in blocks of a bounded number of tokens. The n-grams of
+a block are exploded and counted there, so that a very frequent one is a single
+entry per block, and dealt by ranges of their hash to the partitions of the
+count table. Each partition adds up its n-grams and joins the sums back to the
+blocks that asked; there every token is scored and summed per document. The
+shuffled rows hold many n-grams each, as sorted arrays, which keeps them
+several times smaller than one row per n-gram and document.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelytics.llm.packing import encode, read_ranks, vocabulary
-from zonelytics.llm.shared import broadcast_if_small, stored
+from zonelytics.llm.shared import stored
+
+BLOCK_TOKENS = 1_000_000
+#: N-grams that one partition of the count table adds up at a time, before equal ones are merged.
+PART_GRAMS = 4_000_000
 
-#: Scores of a table sent to every executor: a hash and a number each, about 100 MB in memory.
-TABLE_ROWS = 2_000_000
 
+def token_blocks(docs: DataFrame, key: str, text: str, order: int, tokenizer_dir: str | None) -> DataFrame:
+    """(block, docs, lengths, context, tokens, n_tokens): pieces of documents, one after another.
 
-def token_table(docs: DataFrame, key: str, text: str, tokenizer_dir: str | None) -> DataFrame:
-    """(doc, tokens) of every document; null texts have no tokens."""
+    A document longer than a block goes on in the next one, which repeats the
+    ``context`` tokens before it. A null text has no tokens.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    key_type = docs.schema[key].dataType
+    schema = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(key_type)),
+        T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("context", T.ArrayType(T.LongType())),
+        T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
+
+    def gather(batches):
+        encoding, first = vocabulary(ranks.value), TaskContext.get().partitionId() << 32
+        held, size, block, doc_type = [], 0, 0, None
+
+        def row():
+            owners, context, tokens = zip(*held)
+            lengths = [len(t) for t in tokens]
+            return pa.RecordBatch.from_arrays([
+                pa.array([first + block], pa.int64()), pa.array([owners], pa.list_(doc_type)),
+                pa.array([lengths], pa.list_(pa.int64())), pa.array([context], pa.list_(pa.int64())),
+                pa.array([np.concatenate(tokens).tobytes()], pa.binary()),
+                pa.array([sum(lengths) - sum(context)], pa.int64())], schema.names)
 
-    def tokenise(batches):
-        encoding = vocabulary(ranks.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                tokens = [np.frombuffer(encode(t or "", encoding), np.int32) for t in part.column(1).to_pylist()]
-                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(tokens))], ["doc", "tokens"])
-
-    schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    return stored(docs.select(key, text).mapInArrow(tokenise, schema), "lm-tokens")
-
-
-def _places(tokens: DataFrame) -> DataFrame:
-    """One row (doc, tokens, at) for every token."""
-    return tokens.where(F.size("tokens") > 0).select(
-        "doc", "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - 1)).alias("at"))
-
-
-def _gram(n: int, drop_last: int = 0) -> Column:
-    """Hash of the ``n`` tokens that end at position ``at``, without the last ``drop_last``; null at the text's start."""
-    parts = [F.get("tokens", F.col("at") - i) for i in range(n - 1, drop_last - 1, -1)]
-    return F.when(F.col("at") >= n - 1, F.xxhash64(F.lit(n - drop_last), *parts))
-
-
-def backoff_tables(tokens: DataFrame, order: int, backoff: float) -> list[DataFrame]:
-    """For n = 1 to ``order``: (gram<n>, score<n>), the log score of a token after its n - 1 predecessors."""
-    places = _places(tokens)
-    total = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 1
-    counts = [
-        stored(places.select(_gram(n).alias("gram"), _gram(n, 1).alias("context")).where(F.col("gram").isNotNull())
-               .groupBy("gram", "context").agg(F.count("*").alias("n")).where(F.col("n") > (0 if n == 1 else 1)), f"lm-counts-{n}")
-        for n in range(1, order + 1)
-    ]
-    tables = []
-    for n, own in enumerate(counts, 1):
-        if n == 1:
-            share = own.withColumn("share", F.col("n") / total)
-        else:
-            before = counts[n - 2].select(F.col("gram").alias("context"), F.col("n").alias("of"))
-            share = own.join(before, "context").withColumn("share", F.col("n") / F.col("of"))
-        tables.append(stored(share.select(
-            F.col("gram").alias(f"gram{n}"), F.log(F.col("share") * backoff ** (order - n)).alias(f"score{n}")), f"lm-scores-{n}"))
-    return tables
-
-
-def score(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2, backoff: float = 0.4,
+            doc_type = batch.column(0).type
+            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = np.frombuffer(encode(value.as_py() or "", encoding), "<u4")
+                for start in range(0, max(len(tokens), 1), BLOCK_TOKENS):
+                    context = min(start, order - 1)
+                    held.append((doc, context, tokens[start - context:start + BLOCK_TOKENS]))
+                    size += len(held[-1][2]) + 1
+                    if size >= BLOCK_TOKENS:
+                        yield row()
+                        held, size, block = [], 0, block + 1
+        if held:
+            yield row()
+
+    return stored(docs.select(key, text).mapInArrow(gather, schema), "lm-tokens")
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly, each to a number of its own."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class Grams(NamedTuple):
+    """Hashes of all n-grams of a block, and where they end: (n - 1) * tokens + position."""
+
+    hashes: np.ndarray
+    ends: np.ndarray
+    own: np.ndarray  # for each token, whether it belongs to this block and is not context
+
+
+def explode(tokens: bytes, lengths: np.ndarray, context: np.ndarray, order: int) -> Grams:
+    token = np.frombuffer(tokens, "<u4").astype(np.uint64) + np.uint64(1)
+    at = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    gram, hashes, ends = _mixed(token), [], []
+    for n in range(1, order + 1):
+        if n > 1:
+            gram = np.concatenate((gram[:1], _mixed(gram[:-1] + token[1:])))
+        whole = np.flatnonzero(at >= n - 1)
+        hashes.append(gram[whole])
+        ends.append(whole + (n - 1) * len(token))
+    return Grams(np.concatenate(hashes), np.concatenate(ends), at >= np.repeat(context, lengths))
+
+
+def block_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """(part, block, grams, counts): the distinct n-grams of every block, by ranges of their hash."""
+
+    def count(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lengths, context, tokens in zip(*batch.columns):
+                found = explode(tokens.as_py(), lengths.values.to_numpy(), context.values.to_numpy(), order)
+                if not len(found.hashes):
+                    continue
+                grams, n = np.unique(found.hashes, return_counts=True)
+                lent = found.hashes[~found.own[found.ends % len(found.own)]]  # counted in the block before
+                np.subtract.at(n, np.searchsorted(grams, lent), 1)
+                part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+                spans = list(zip(cuts, cuts[1:]))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part[cuts[:-1]]), pa.array([block.as_py()] * len(spans), pa.int64()),
+                    pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+                    pa.array([n[a:b].astype("<u4").tobytes() for a, b in spans], pa.binary())], ["part", "block", "grams", "counts"])
+
+    return blocks.select("block", "lengths", "context", "tokens").mapInArrow(
+        count, "part long, block long, grams binary, counts binary")
+
+
+def _joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def corpus_counts(counts: DataFrame) -> DataFrame:
+    """(block, part, totals): for the n-grams of every row of ``counts``, how often the whole corpus holds them."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        _, place = np.unique(_joined(rows["grams"], "<u8"), return_inverse=True)
+        totals = np.bincount(place, _joined(rows["counts"], "<u4"))[place].astype("<i8")
+        ends = np.cumsum([len(g) // 8 for g in rows["grams"].to_pylist()])
+        return pa.table({"block": rows["block"], "part": rows["part"],
+                         "totals": pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())})
+
+    return counts.groupBy("part").applyInArrow(add, "block long, part long, totals binary")
+
+
+def score(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2, backoff: float = 0.4, least: int = 2,
           tokenizer_dir: str | None = None) -> DataFrame:
     """(``key``, n_tokens, log_score, mean_log_score) for every document, by counts over all documents.
 
-    Rows that share a key are one document. A text without tokens has the log
-    score 0 and a null mean.
+    N-grams of two or more tokens count from ``least`` occurrences on; 1 keeps
+    all. Rows that share a key are one document. A text without tokens has the
+    log score 0 and a null mean.
     """
-    tokens = token_table(docs, key, text, tokenizer_dir)
-    grams = _places(tokens).select("doc", *(_gram(n).alias(f"gram{n}") for n in range(1, order + 1)))
-    for n, table in enumerate(backoff_tables(tokens, order, backoff), 1):
-        grams = grams.join(broadcast_if_small(table, TABLE_ROWS), f"gram{n}", "left")
-    longest = F.coalesce(*(F.col(f"score{n}") for n in range(order, 0, -1)))
-    sums = grams.groupBy("doc").agg(F.count("*").alias("n_tokens"), F.sum(longest).alias("log_score"))
-    empty = tokens.groupBy("doc").agg(F.sum(F.size("tokens")).alias("n")).where(F.col("n") == 0)
-    return sums.unionByName(empty.select("doc", F.col("n").alias("n_tokens"), F.lit(0.0).alias("log_score"))).select(
-        F.col("doc").alias(key), "n_tokens", "log_score",
-        F.expr("try_divide(log_score, n_tokens)").alias("mean_log_score"))
+    blocks = token_blocks(docs, key, text, order, tokenizer_dir)
+    total = blocks.agg(F.sum("n_tokens")).first()[0] or 1
+    counts = corpus_counts(block_counts(blocks, order, math.ceil(total * order / PART_GRAMS)))
+
+    def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
+        owners, lengths, context = (block[c].combine_chunks().flatten() for c in ("docs", "lengths", "context"))
+        grams = explode(block["tokens"][0].as_py(), lengths.to_numpy(), context.to_numpy(), order)
+        n = len(grams.own)
+        seen = np.zeros((order, n))
+        if n:
+            _, place = np.unique(grams.hashes, return_inverse=True)
+            seen.ravel()[grams.ends] = _joined(answers.sort_by("part")["totals"], "<i8")[place]
+        share = seen[0] / total * backoff ** (order - 1)
+        for k in range(1, order):
+            known = np.flatnonzero(seen[k] >= least)
+            share[known] = seen[k, known] / seen[k - 1, known - 1] * backoff ** (order - 1 - k)
+        owner = np.repeat(np.arange(len(lengths)), lengths)[grams.own]
+        return pa.table({
+            "doc": owners, "n": pa.array(np.bincount(owner, minlength=len(lengths)), pa.int64()),
+            "log_score": pa.array(np.bincount(owner, np.log(share[grams.own]), len(lengths)), pa.float64())})
+
+    schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), T.StructField("n", T.LongType()),
+                           T.StructField("log_score", T.DoubleType())])
+    judged = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(judge, schema)
+    return judged.groupBy("doc").agg(F.sum("n").alias("n_tokens"), F.sum("log_score").alias("log_score")).select(
+        F.col("doc").alias(key), "n_tokens", "log_score", F.expr("try_divide(log_score, n_tokens)").alias("mean_log_score"))
