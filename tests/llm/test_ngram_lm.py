@@ -42,7 +42,8 @@ def test_scores_equal_counting_by_hand(spark, order):
 def test_long_documents_and_many_partitions_give_the_same_scores(spark, monkeypatch):
     rng = random.Random(7)
     texts = [prose(rng, n) for n in (300, 0, 5, 40)] * 2 + [None]
-    monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", 64)
+    monkeypatch.setattr(ngram_lm, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(ngram_lm, "SLICE_TOKENS", 64)
     monkeypatch.setattr(ngram_lm, "PART_GRAMS", 500)
     found = {r.doc_id: r for r in ngram_lm.score(documents(spark, texts), order=3).collect()}
     for i, (n, log_score) in enumerate(by_hand(texts, 3)):

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +29,18 @@ from pyspark.sql import types as T
 from zonelytics.llm.packing import encode, read_ranks, vocabulary
 from zonelytics.llm.shared import stored
 
-BLOCK_TOKENS = 1_000_000
-#: N-grams that one partition of the count table adds up at a time, before equal ones are merged.
-PART_GRAMS = 4_000_000
+#: Larger blocks shuffle fewer n-grams; a block is worked through in slices, which bound the memory for sorting.
+BLOCK_TOKENS = 8_000_000
+SLICE_TOKENS = 1_000_000
+#: Occurrences of n-grams for each partition of the count table, before equal ones are merged.
+PART_GRAMS = 8_000_000
 
 
 def token_blocks(docs: DataFrame, key: str, text: str, order: int, tokenizer_dir: str | None) -> DataFrame:
     """(block, docs, lengths, context, tokens, n_tokens): pieces of documents, one after another.
 
-    A document longer than a block goes on in the next one, which repeats the
-    ``context`` tokens before it. A null text has no tokens.
+    Long documents are cut; each further piece repeats the ``context`` tokens
+    before it. A null text has no tokens. ``tokens`` is compressed.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
     key_type = docs.schema[key].dataType
@@ -58,16 +59,16 @@ def token_blocks(docs: DataFrame, key: str, text: str, order: int, tokenizer_dir
             return pa.RecordBatch.from_arrays([
                 pa.array([first + block], pa.int64()), pa.array([owners], pa.list_(doc_type)),
                 pa.array([lengths], pa.list_(pa.int64())), pa.array([context], pa.list_(pa.int64())),
-                pa.array([np.concatenate(tokens).tobytes()], pa.binary()),
+                pa.array([pa.compress(np.concatenate(tokens).tobytes(), "zstd", asbytes=True)], pa.binary()),
                 pa.array([sum(lengths) - sum(context)], pa.int64())], schema.names)
 
         for batch in batches:
             doc_type = batch.column(0).type
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = np.frombuffer(encode(value.as_py() or "", encoding), "<u4")
-                for start in range(0, max(len(tokens), 1), BLOCK_TOKENS):
+                for start in range(0, max(len(tokens), 1), SLICE_TOKENS):
                     context = min(start, order - 1)
-                    held.append((doc, context, tokens[start - context:start + BLOCK_TOKENS]))
+                    held.append((doc, context, tokens[start - context:start + SLICE_TOKENS]))
                     size += len(held[-1][2]) + 1
                     if size >= BLOCK_TOKENS:
                         yield row()
@@ -85,25 +86,24 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Grams(NamedTuple):
-    """Hashes of all n-grams of a block, and where they end: (n - 1) * tokens + position."""
+def explode(tokens: bytes, lengths: np.ndarray, context: np.ndarray, order: int) -> Iterator[tuple]:
+    """(pieces, grams, own) for one slice of a block after another.
 
-    hashes: np.ndarray
-    ends: np.ndarray
-    own: np.ndarray  # for each token, whether it belongs to this block and is not context
-
-
-def explode(tokens: bytes, lengths: np.ndarray, context: np.ndarray, order: int) -> Grams:
-    token = np.frombuffer(tokens, "<u4").astype(np.uint64) + np.uint64(1)
-    at = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    gram, hashes, ends = _mixed(token), [], []
-    for n in range(1, order + 1):
-        if n > 1:
+    ``grams[n - 1]`` holds the hash of the n-gram that ends in each token, 0 where
+    the text has too few tokens before it; ``own`` is false for context.
+    """
+    ends = np.cumsum(lengths)
+    begins = ends - lengths
+    block = np.frombuffer(pa.decompress(tokens, 4 * int(ends[-1]), "zstd", asbytes=True), "<u4")
+    for pieces in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(begins // SLICE_TOKENS)) + 1):
+        token = block[begins[pieces[0]]:ends[pieces[-1]]].astype(np.uint64) + np.uint64(1)
+        at = np.arange(len(token)) - np.repeat(begins[pieces] - begins[pieces[0]], lengths[pieces])
+        grams = np.zeros((order, len(token)), np.uint64)
+        gram = grams[0] = _mixed(token)
+        for n in range(1, order):
             gram = np.concatenate((gram[:1], _mixed(gram[:-1] + token[1:])))
-        whole = np.flatnonzero(at >= n - 1)
-        hashes.append(gram[whole])
-        ends.append(whole + (n - 1) * len(token))
-    return Grams(np.concatenate(hashes), np.concatenate(ends), at >= np.repeat(context, lengths))
+            grams[n] = np.where(at >= n, gram, 0)
+        yield pieces, grams, at >= np.repeat(context[pieces], lengths[pieces])
 
 
 def block_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
@@ -112,12 +112,16 @@ def block_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
     def count(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, lengths, context, tokens in zip(*batch.columns):
-                found = explode(tokens.as_py(), lengths.values.to_numpy(), context.values.to_numpy(), order)
-                if not len(found.hashes):
+                found = []
+                for _, ending, own in explode(tokens.as_py(), lengths.values.to_numpy(), context.values.to_numpy(), order):
+                    grams, n = np.unique(ending, return_counts=True)
+                    np.subtract.at(n, np.searchsorted(grams, ending[:, ~own].ravel()), 1)  # counted with the piece before
+                    found.append((grams, n))
+                grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([n for _, n in found]), len(grams))
+                n[grams == 0] = 0
+                if not len(grams):
                     continue
-                grams, n = np.unique(found.hashes, return_counts=True)
-                lent = found.hashes[~found.own[found.ends % len(found.own)]]  # counted in the block before
-                np.subtract.at(n, np.searchsorted(grams, lent), 1)
                 part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
                 spans = list(zip(cuts, cuts[1:]))
@@ -161,20 +165,23 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int =
 
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
         owners, lengths, context = (block[c].combine_chunks().flatten() for c in ("docs", "lengths", "context"))
-        grams = explode(block["tokens"][0].as_py(), lengths.to_numpy(), context.to_numpy(), order)
-        n = len(grams.own)
-        seen = np.zeros((order, n))
-        if n:
-            _, place = np.unique(grams.hashes, return_inverse=True)
-            seen.ravel()[grams.ends] = _joined(answers.sort_by("part")["totals"], "<i8")[place]
-        share = seen[0] / total * backoff ** (order - 1)
-        for k in range(1, order):
-            known = np.flatnonzero(seen[k] >= least)
-            share[known] = seen[k, known] / seen[k - 1, known - 1] * backoff ** (order - 1 - k)
-        owner = np.repeat(np.arange(len(lengths)), lengths)[grams.own]
-        return pa.table({
-            "doc": owners, "n": pa.array(np.bincount(owner, minlength=len(lengths)), pa.int64()),
-            "log_score": pa.array(np.bincount(owner, np.log(share[grams.own]), len(lengths)), pa.float64())})
+        slices = []
+        for pieces, ending, own in explode(block["tokens"][0].as_py(), lengths.to_numpy(), context.to_numpy(), order):
+            grams, place = np.unique(ending, return_inverse=True)
+            slices.append((pieces, grams, place.reshape(ending.shape).astype(np.int32), own))
+        asked = np.unique(np.concatenate([grams for _, grams, _, _ in slices]))
+        totals = _joined(answers.sort_by("part")["totals"], "<i8")
+        n_tokens, log_score = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
+        for pieces, grams, place, own in slices:
+            seen = totals[np.searchsorted(asked, grams)][place]
+            share = seen[0] / total * backoff ** (order - 1)
+            for k in range(1, order):
+                known = np.flatnonzero(seen[k] >= max(least, 1))
+                share[known] = seen[k, known] / seen[k - 1, known - 1] * backoff ** (order - 1 - k)
+            owner = np.repeat(np.arange(len(pieces)), lengths.to_numpy()[pieces])[own]
+            n_tokens[pieces] = np.bincount(owner, minlength=len(pieces))
+            log_score[pieces] = np.bincount(owner, np.log(share[own]), len(pieces))
+        return pa.table({"doc": owners, "n": n_tokens, "log_score": log_score})
 
     schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), T.StructField("n", T.LongType()),
                            T.StructField("log_score", T.DoubleType())])
