@@ -138,15 +138,42 @@ def _joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: small numbers shuffle as little more than a byte each."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def finder(grams: np.ndarray):
+    """A function from hashes to their places in the sorted array ``grams``, which holds them all."""
+    bits = np.uint64(64 - len(grams).bit_length())
+    first = np.searchsorted(grams, np.arange(1 << len(grams).bit_length(), dtype=np.uint64) << bits) if len(grams) else None
+
+    def find(hashes: np.ndarray) -> np.ndarray:
+        if first is None:
+            return np.zeros(0, np.int64)
+        at = first[(hashes >> bits).astype(np.int64)]
+        off = np.flatnonzero(grams[at] != hashes)
+        while len(off):  # a few steps: hashes spread evenly, about one to a place
+            at[off] += 1
+            off = off[grams[at[off]] != hashes[off]]
+        return at
+
+    return find
+
+
 def corpus_counts(counts: DataFrame) -> DataFrame:
     """(block, part, totals): for the n-grams of every row of ``counts``, how often the whole corpus holds them."""
 
     def add(rows: pa.Table) -> pa.Table:
         _, place = np.unique(_joined(rows["grams"], "<u8"), return_inverse=True)
-        totals = np.bincount(place, _joined(rows["counts"], "<u4"))[place].astype("<i8")
+        totals = np.bincount(place, _joined(rows["counts"], "<u4"))[place]
         ends = np.cumsum([len(g) // 8 for g in rows["grams"].to_pylist()])
         return pa.table({"block": rows["block"], "part": rows["part"],
-                         "totals": pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())})
+                         "totals": pa.array([_to_planes(t) for t in np.split(totals, ends[:-1])], pa.binary())})
 
     return counts.groupBy("part").applyInArrow(add, "block long, part long, totals binary")
 
@@ -165,20 +192,18 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int =
 
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
         owners, lengths, context = (block[c].combine_chunks().flatten() for c in ("docs", "lengths", "context"))
-        slices = []
-        for pieces, ending, own in explode(block["tokens"][0].as_py(), lengths.to_numpy(), context.to_numpy(), order):
-            grams, place = np.unique(ending, return_inverse=True)
-            slices.append((pieces, grams, place.reshape(ending.shape).astype(np.int32), own))
-        asked = np.unique(np.concatenate([grams for _, grams, _, _ in slices]))
-        totals = _joined(answers.sort_by("part")["totals"], "<i8")
+        lengths = lengths.to_numpy()
+        slices = lambda: explode(block["tokens"][0].as_py(), lengths, context.to_numpy(), order)
+        find = finder(np.unique(np.concatenate([np.unique(grams) for _, grams, _ in slices()])))
+        totals = np.concatenate([np.zeros(0, np.int64), *map(_from_planes, answers.sort_by("part")["totals"].to_pylist())])
         n_tokens, log_score = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-        for pieces, grams, place, own in slices:
-            seen = totals[np.searchsorted(asked, grams)][place]
+        for pieces, grams, own in slices():
+            seen = [totals[find(g)] for g in grams]
             share = seen[0] / total * backoff ** (order - 1)
             for k in range(1, order):
                 known = np.flatnonzero(seen[k] >= max(least, 1))
-                share[known] = seen[k, known] / seen[k - 1, known - 1] * backoff ** (order - 1 - k)
-            owner = np.repeat(np.arange(len(pieces)), lengths.to_numpy()[pieces])[own]
+                share[known] = seen[k][known] / seen[k - 1][known - 1] * backoff ** (order - 1 - k)
+            owner = np.repeat(np.arange(len(pieces)), lengths[pieces])[own]
             n_tokens[pieces] = np.bincount(owner, minlength=len(pieces))
             log_score[pieces] = np.bincount(owner, np.log(share[own]), len(pieces))
         return pa.table({"doc": owners, "n": n_tokens, "log_score": log_score})
