@@ -3,11 +3,12 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonelytics.operators import activity as act
 from zonelytics.operators import pollution as pol
-from zonelytics.plans import publish, zones
+from zonelytics.plans import analysis, publish, zones
 from zonelytics.sources.sinks import replace_table
 
 ACT_COLS = ("square_id int, time_interval bigint, country_code int, sms_in_activity float, sms_out_activity float, "
@@ -148,3 +149,15 @@ def test_values_with_a_final_line_break_are_reported_as_failures(spark):
                                  "sensor_id bigint, time_instant string, measurement string")
     found = {r.sensor_id: r.reason for r in pol.readings_parse_failures(rows).collect()}
     assert found == {i: reason for i, reason in enumerate(values.values()) if reason}
+
+
+def test_correlation_is_null_where_all_cells_have_the_same_value(spark):
+    totals = spark.createDataFrame([(1, 1.0, 7.0), (2, 2.0, 7.0), (3, 4.0, 7.0)],
+                                   "square_id int, total_activity double, total_worktime_activity double")
+    conc = spark.createDataFrame(
+        [(cell, True, substance, "ug", value) for substance, values in (("Ozono", (5, 5, 5)), ("Benzene", (3, 5, 9)))
+         for cell, value in enumerate(values, 1)],
+        "square_id int, is_work_square boolean, sensor_type string, uom string, total_concentration bigint")
+    found = {r.substance: r for r in analysis.activity_pollution_correlation(totals, conc).collect()}
+    assert found["ozono"][1:] == (3, None, None)
+    assert found["benzene"].pearson_total == pytest.approx(1.0) and found["benzene"].pearson_work is None

@@ -91,8 +91,9 @@ def activity_pollution_correlation(totals: DataFrame, substance_conc: DataFrame,
     pairs = _activity_pairs(totals, substance_conc)
 
     def pearson(x: str):
+        # Not F.corr: it divides by the deviations before a condition can keep it from a zero.
         ok = (F.var_pop(x) > 0) & (F.var_pop("y") > 0)
-        return F.when(ok, F.corr(x, "y"))
+        return F.when(ok, F.covar_pop(x, "y") / F.stddev_pop(x) / F.stddev_pop("y"))
 
     return (
         pairs.groupBy("substance")
