@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck
 from tests.test_streaming import gather, one_file_per_batch, split_into_files
 from zonelytics import queries as q
+from zonelytics.schemas import ACTIVITY_CHANNELS, ARRIVALS_SCHEMA
 from zonelytics.sources import readers as rd
 from zonelytics.streaming import watch
 from zonelytics.streaming.watch_sql import DELIVERY_TIMES_SQL, SILENT_CELLS_SQL
@@ -63,6 +64,45 @@ def test_delivery_times_match_whichever_side_comes_first(spark, sf0001):
     assert_same_rows(matched, duck(sf0001), DELIVERY_TIMES_SQL)
 
 
+def test_deliveries_add_up_over_batches_and_a_repeated_batch(spark, tmp_path):
+    # Made-up rows of cell 1 and their deliveries: the log runs ahead, and one row comes in two values.
+    rows = [[], [(1, START, 39, 1.0), (1, START + HOUR, None, 1.0)], [(1, START, 39, 1.0), (1, START, 39, 2.0)], []]
+    log = [[(0, START + 5, 1, START, 39), (1, START + 3, 1, START, 39)], [], [(2, START + 9, 1, START, 39)],
+           [(3, START + HOUR, 1, START + HOUR, None)]]
+    out = str(tmp_path / "out")
+
+    def run():
+        found = watch.stream_delivery_times(spark, str(tmp_path / "rows"), str(tmp_path / "log"), out).withColumns(
+            {c: F.unix_millis(c) - START for c in ("first_arrived_at", "last_arrived_at")})
+        return sorted((r.time_interval - START, r.sms_in_activity, r.first_arrived_at, r.last_arrived_at, r.deliveries) for r in found.collect())
+
+    results = []
+    for some, arrived in zip(rows, log):
+        activity = spark.createDataFrame(some, "square_id int, time_interval bigint, country_code int, sms_in_activity float")
+        activity.coalesce(1).write.mode("append").parquet(str(tmp_path / "rows"))
+        spark.createDataFrame(arrived, ARRIVALS_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        results.append(run())
+        last = max((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+        for noted in (last, last.with_name(f".{last.name}.crc")):
+            noted.unlink()  # as if the stream had stopped before it noted the batch as done
+        assert run() == results[-1]
+    assert results == [
+        [], [(0, 1.0, 3, 5, 2), (HOUR, 1.0, None, None, 0)],
+        [(0, 1.0, 3, 9, 3), (0, 2.0, 3, 9, 3), (HOUR, 1.0, None, None, 0)],
+        [(0, 1.0, 3, 9, 3), (0, 2.0, 3, 9, 3), (HOUR, 1.0, HOUR, HOUR, 1)],
+    ]
+
+
+def test_deliveries_are_matched_in_one_shuffle_and_one_sort(spark, tmp_path):
+    seen = spark.range(1000).selectExpr(
+        "int(id % 7) square_id", f"{START} + id * 600000 time_interval", "39 country_code",
+        *(f"float(id) {c}" for c in ACTIVITY_CHANNELS), "id % 2 = 0 received", "id first", "id last", "bigint(null) deliveries")
+    matched = watch.match_deliveries(seen, F.lit(0))
+    matched.collect()
+    plan = matched._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange rangepartitioning") == plan.count("Exchange ") == plan.count(" Sort [") == 1
+
+
 def alarms(series):
     """The alarm rule with means and deviations worked out anew for every value."""
     seen, up, down, found = [], 0.0, 0.0, []

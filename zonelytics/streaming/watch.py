@@ -12,15 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonelytics.functions.times import epoch_ms, local_date, wall_clock
 from zonelytics.plans.ingest import SLOT_MS, valid_activity, with_parsed_reading
-from zonelytics.schemas import ACTIVITY_SCHEMA, ARRIVALS_SCHEMA, READINGS_SCHEMA
+from zonelytics.schemas import ACTIVITY_CHANNELS, ACTIVITY_SCHEMA, ARRIVALS_SCHEMA, READINGS_SCHEMA
 from zonelytics.sources.readers import path_exists
-from zonelytics.streaming import merge
 from zonelytics.streaming.jobs import HOUR_MS, file_stream, latest_version, run_until_done
 
 # ------------------------------------------------------------ silent cells
@@ -74,49 +73,83 @@ def stream_silent_cells(spark: SparkSession, source_dir: str, out_dir: str, min_
 # ------------------------------------------------------------ delivery times
 
 ROW_KEY = ("square_id", "time_interval", "country_code")
-DELIVERED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTIVITY_SCHEMA.fields) + (
-    ", first_arrived_at timestamp, last_arrived_at timestamp, deliveries bigint, day date")
+MATCHED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTIVITY_SCHEMA.fields) + (
+    ", received boolean, first bigint, last bigint, deliveries bigint")
 
 
-def with_delivery_times(seen: DataFrame) -> DataFrame:
+def match_deliveries(seen: DataFrame, version: Column) -> DataFrame:
     """Distinct activity rows with the first, last and number of their deliveries.
 
-    ``seen`` holds activity rows (``n`` is null) and counted deliveries.
+    ``seen`` holds activity rows (``received``), new deliveries, which have no
+    number yet, and what earlier calls returned. Deliveries whose activity row
+    is still to come are returned as one row that is not ``received``.
+    ``version`` is where the row's day is written.
+
+    Rows are shuffled and sorted once, in order of time, so that a task holds
+    few days and writes few files.
     """
-    rows = seen.where(F.col("n").isNull()).select(*ACTIVITY_SCHEMA.names, "day").distinct()
-    deliveries = seen.where(F.col("n").isNotNull()).groupBy(*(F.col(c).alias(f"_{c}") for c in ROW_KEY)).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROW_KEY]
-    return rows.join(deliveries, same, "left").select(
-        *ACTIVITY_SCHEMA.names, F.timestamp_millis("first").alias("first_arrived_at"),
-        F.timestamp_millis("last").alias("last_arrived_at"), F.coalesce("n", F.lit(0)).cast("bigint").alias("deliveries"), "day")
+    day = local_date(F.col("time_interval"))
+    placed = seen.where(day.isNotNull()).repartitionByRange("time_interval", "square_id").withColumns({"day": day, "version": version})
+    place = ("day", "version", *ROW_KEY)
+    key = Window.partitionBy(*place)
+    same = Window.partitionBy(*place, "received", *ACTIVITY_CHANNELS).orderBy("time_interval")
+    new = ~F.col("received") & F.col("deliveries").isNull()
+    known = F.coalesce(F.max("deliveries").over(key), F.lit(0))
+    return placed.withColumn("copy", F.row_number().over(same)).select(
+        *ACTIVITY_SCHEMA.names, "received", F.min("first").over(key).alias("first"), F.max("last").over(key).alias("last"),
+        (known + F.count_if(new).over(key)).alias("deliveries"), "day", "version", "copy",
+        F.max("received").over(key).alias("any_received"),
+    ).where((F.col("copy") == 1) & (F.col("received") == F.col("any_received"))).drop("copy", "any_received")
+
+
+def read_matched(spark: SparkSession, root: str, versions: dict) -> DataFrame:
+    """The matches of the days in ``versions``, each in the version given there."""
+    if not versions:
+        return spark.createDataFrame([], MATCHED_COLUMNS)
+    return spark.read.schema(MATCHED_COLUMNS).parquet(*(f"{root}/day={day}/version={v}" for day, v in versions.items()))
 
 
 def stream_delivery_times(spark: SparkSession, activity_dir: str, arrivals_dir: str, out_dir: str) -> DataFrame:
     """Match the activity stream with the collector's delivery log while both arrive.
 
-    Both feeds are read as one stream. A batch stores its distinct rows and its
-    deliveries, counted per cell, slot and country, by the slot's day, and then
-    matches the days it touched anew. Either side may come first, however late
-    the other is, and no match waits in memory.
+    Both feeds are read as one stream. A batch matches its rows and deliveries
+    with what is stored of the days it touches, deliveries without a row
+    included. Either side may come first, however late the other is, and no
+    match waits in memory.
+
+    Every day has two versions. A batch writes the one that is not current, and
+    then a list of the current versions under its batch id. So a batch that is
+    run again after a stop starts from the same matches and counts nothing twice.
     """
     base = out_dir.rstrip("/")
     root = f"{base}/matched"
     rows = file_stream(spark, activity_dir, ACTIVITY_SCHEMA).withColumn("arrived_at", F.lit(None).cast("bigint"))
     log = file_stream(spark, arrivals_dir, ARRIVALS_SCHEMA).select(*ROW_KEY, "arrived_at")
 
+    def current(session: SparkSession, before: float = math.inf) -> dict:
+        return {r.day: r.version for r in latest_version(session, f"{base}/current", "day date, version int", before).collect()}
+
     def apply(df: DataFrame, bid: int) -> None:
-        day = local_date(F.col("time_interval")).alias("day")
-        arrived = F.col("arrived_at").isNotNull()
-        counted = df.where(arrived).groupBy(*ROW_KEY, day).agg(
-            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count("*").alias("n"))
-        both = df.where(~arrived).select(*ACTIVITY_SCHEMA.names, day).distinct().unionByName(counted, allowMissingColumns=True)
-        days = merge.write_partial(both, root, str(bid))
-        if days:
-            merge.replace_days(with_delivery_times(merge.read_partials(df.sparkSession, root, days)), root)
+        day = local_date(F.col("time_interval"))
+        days = [r.day for r in df.select(day.alias("day")).distinct().collect() if r.day]  # as many as a delivery spans
+        if not days:
+            return
+        versions = current(df.sparkSession, before=bid)
+        arrived = F.col("arrived_at")
+        fresh = df.select(*ACTIVITY_SCHEMA.names, arrived.isNull().alias("received"), arrived.alias("first"),
+                          arrived.alias("last"), F.lit(None).cast("bigint").alias("deliveries"))
+        known = read_matched(df.sparkSession, root, {d: versions[d] for d in days if d in versions})
+        second = day.isin([d for d in days if versions.get(d) == 0])
+        match_deliveries(fresh.unionByName(known), second.cast("int")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day", "version").parquet(root)
+        versions |= {d: int(versions.get(d) == 0) for d in days}
+        df.sparkSession.createDataFrame(list(versions.items()), "day date, version int").coalesce(1).write.mode(
+            "overwrite").parquet(f"{base}/current/batch={bid}")
 
     run_until_done(rows.unionByName(log, allowMissingColumns=True), f"{base}/_checkpoint", apply)
-    return merge.read_table(spark, root, DELIVERED_COLUMNS).drop("day")
+    return read_matched(spark, root, current(spark)).where("received").select(
+        *ACTIVITY_SCHEMA.names, F.timestamp_millis("first").alias("first_arrived_at"),
+        F.timestamp_millis("last").alias("last_arrived_at"), "deliveries")
 
 
 # ------------------------------------------------------------ drifting sensors
